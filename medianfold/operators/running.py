@@ -56,6 +56,7 @@ def running_stats(
     amount: str = "amount",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     buckets: int = DEFAULT_BUCKETS,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Add running statistics to every row of `df`.
 
@@ -63,6 +64,10 @@ def running_stats(
     (DECIMAL(38,2)) and any other columns, which are carried through. Adds: med2 (twice the exact
     running median, in cents), lo_mid (the lower middle amount, in cents), n (running count) and
     total (exact running sum, DECIMAL(38,2)). Key values must not be null.
+
+    `prior`, when given, is the value histogram of rows that came before all of `df`: the key
+    columns, `value` (cents, BIGINT) and `count`. The statistics then continue from it, as if
+    those rows had been part of the input; see `value_histogram`.
     """
     keys = list(keys)
     if chunk_rows < 1 or buckets < 2:
@@ -74,20 +79,26 @@ def running_stats(
     key_stats = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rs_rows"), F.min(_ORD).alias("_rs_first"), F.max(_ORD).alias("_rs_last")
     )
-    hot = key_stats.where(F.col("_rs_rows") > F.lit(chunk_rows)).select(
-        *keys, "_rs_first", "_rs_last",
-        F.ceil(F.col("_rs_rows") / F.lit(chunk_rows)).cast("int").alias("_rs_nch"),
-    )
-    has_hot = hot.limit(1).count() > 0
+    nch = F.ceil(F.col("_rs_rows") / F.lit(chunk_rows)).cast("int").alias("_rs_nch")
+    if prior is None:
+        # Only keys too large for one task are cut; at most rows / chunk_rows of them.
+        hot = key_stats.where(F.col("_rs_rows") > F.lit(chunk_rows)).select(*keys, "_rs_first", "_rs_last", nch)
+        seeded = hot.limit(1).count() > 0
+        hot_side = F.broadcast(hot)
+    else:
+        # Every key continues from the stored histogram, so every key takes a seed.
+        hot = key_stats.select(*keys, "_rs_first", "_rs_last", nch)
+        seeded, hot_side = True, hot
+    offset = 0 if prior is None else 1
 
     seed_cols = [_CNT, _EXCL, _N0, _S0, _WLO, _WHI]
-    if not has_hot:
+    if not seeded:
         tagged = base.withColumn(_CH, F.lit(0))
         stream = tagged.select(*keys, _CH, F.lit(_DATA).alias(_KIND), _ORD, _VAL,
                                *[F.lit(None).cast("bigint").alias(c) for c in seed_cols], *carry)
     else:
-        tagged = _assign_chunks(base, hot, keys)
-        seeds = _seeds(tagged, hot, keys, buckets)
+        tagged = _assign_chunks(base, hot_side, offset)
+        seeds = _seeds(tagged, hot, keys, buckets, prior)
         rows = tagged.select(*keys, _CH, F.lit(_DATA).alias(_KIND), _ORD, _VAL,
                              *[F.lit(None).cast("bigint").alias(c) for c in seed_cols], *carry)
         seed_rows = seeds.select(*keys, _CH, F.lit(_SEED).alias(_KIND),
@@ -115,26 +126,36 @@ def running_stats(
     )
 
 
-def _assign_chunks(base: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    """Chunk number per row: hot keys are cut into `_rs_nch` equal ranges of their order values;
-    other keys are chunk 0. `hot` has at most (rows / chunk_rows) rows, so broadcasting it is
-    bounded by construction."""
-    j = base.join(F.broadcast(hot), keys, "left")
+def _assign_chunks(base: DataFrame, hot: DataFrame, offset: int) -> DataFrame:
+    """Chunk number per row: the rows of a key in `hot` are cut into `_rs_nch` equal ranges of
+    their order values (numbered from `offset`); other keys are chunk 0."""
+    keys = [c for c in hot.columns if c not in ("_rs_first", "_rs_last", "_rs_nch")]
+    j = base.join(hot, keys, "left")
     chunk = F.when(F.col("_rs_nch").isNull(), F.lit(0)).otherwise(
-        F.expr(f"(({_ORD} - _rs_first) * _rs_nch) div (_rs_last - _rs_first + 1)")
+        F.expr(f"(({_ORD} - _rs_first) * _rs_nch) div (_rs_last - _rs_first + 1) + {offset}")
     ).cast("int")
     return j.withColumn(_CH, chunk).withColumn("_rs_hot", F.col("_rs_nch").isNotNull()).drop(
         "_rs_first", "_rs_last", "_rs_nch"
     )
 
 
-def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """Seed rows for every chunk after the first of each hot key: (keys, chunk, value, count of
+def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int,
+           prior: DataFrame | None) -> DataFrame:
+    """Seed rows for every chunk that has earlier rows of its key: (keys, chunk, value, count of
     earlier rows with that value, rows in earlier buckets, N0, S0, wlo, whi)."""
     hot_rows = tagged.where(F.col("_rs_hot"))
 
     # Prefix count and total of the earlier chunks of the same key, and the rank window.
     sizes = hot_rows.groupBy(*keys, _CH).agg(F.count(F.lit(1)).alias("_rs_m"), F.sum(_VAL).alias("_rs_sv"))
+    hist = hot_rows.groupBy(*keys, _CH, _VAL).agg(F.count(F.lit(1)).alias("_rs_c"))
+    if prior is not None:
+        # The stored histogram is chunk 0 of every key that has new rows.
+        before_load = prior.join(hot.select(*keys), keys).select(
+            *keys, F.lit(0).alias(_CH), F.col("value").alias(_VAL), F.col("count").alias("_rs_c")
+        )
+        hist = hist.unionByName(before_load)
+        sizes = sizes.unionByName(before_load.groupBy(*keys, _CH).agg(
+            F.sum("_rs_c").alias("_rs_m"), F.sum(F.col(_VAL) * F.col("_rs_c")).alias("_rs_sv")))
     before = Window.partitionBy(*keys).orderBy(_CH).rowsBetween(Window.unboundedPreceding, -1)
     n0 = F.coalesce(F.sum("_rs_m").over(before), F.lit(0)).cast("bigint")
     s0 = F.coalesce(F.sum("_rs_sv").over(before), F.lit(0)).cast("bigint")
@@ -148,20 +169,19 @@ def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int) ->
 
     # Value histogram per chunk, and per-key bucket boundaries (approximate quantiles; they only
     # decide how much is fetched, never the result).
-    hist = hot_rows.groupBy(*keys, _CH, _VAL).agg(F.count(F.lit(1)).alias("_rs_c"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = hot_rows.groupBy(*keys).agg(
+    bounds = hist.groupBy(*keys).agg(
         F.percentile_approx(_VAL, F.array(*[F.lit(p) for p in probs]), F.lit(1000)).alias("_rs_bounds")
     )
-    # One row per hot key: bounded by rows / chunk_rows.
-    hist = hist.join(F.broadcast(bounds), keys).select(
+    hist = hist.join(bounds, keys).select(
         *keys, _CH, _VAL, "_rs_c",
         F.size(F.filter("_rs_bounds", lambda b: b < F.col(_VAL))).alias("_rs_b"),
     )
 
     # Cumulative bucket counts of earlier chunks on a dense (chunk, bucket) grid per hot key.
     bcounts = hist.groupBy(*keys, _CH, "_rs_b").agg(F.sum("_rs_c").alias("_rs_bc"))
-    grid = hot.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_rs_nch") - 1)).alias(_CH)).select(
+    last_chunk = F.col("_rs_nch") - F.lit(1 if prior is None else 0)
+    grid = hot.select(*keys, F.explode(F.sequence(F.lit(0), last_chunk)).alias(_CH)).select(
         *keys, _CH, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_rs_b")
     )
     g = grid.join(bcounts, [*keys, _CH, "_rs_b"], "left").fillna(0, ["_rs_bc"])
@@ -327,3 +347,15 @@ def running_stats_from_state(
         st.seeds = [(int(v), int(c), 0) for v, c in zip(values, counts)]
     st.start()
     return st.feed([int(v) for v in rows["v"].tolist()])
+
+
+def value_histogram(df: DataFrame, keys: Sequence[str], amount: str = "amount",
+                    prior: DataFrame | None = None) -> DataFrame:
+    """The state a running statistic needs to continue later: per key, each distinct amount in
+    cents (`value`) and how often it occurred (`count`). Merged with `prior` when given. Its size
+    follows the distinct amounts per key, not the rows."""
+    hist = df.groupBy(*keys, X.cents(amount).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    if prior is not None:
+        hist = hist.unionByName(prior.select(*keys, "value", "count")).groupBy(*keys, "value").agg(
+            F.sum("count").cast("bigint").alias("count"))
+    return hist
