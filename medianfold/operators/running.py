@@ -89,6 +89,9 @@ def running_stats(
         # Every key continues from the stored histogram, so every key takes a seed.
         hot = key_stats.select(*keys, "_rs_first", "_rs_last", nch)
         seeded, hot_side = True, hot
+        # When every key's new rows fit one chunk, each seed is read straight off the stored
+        # histogram; the bucket machinery is only needed for chunks after the first.
+        direct = hot.where(F.col("_rs_nch") > 1).limit(1).count() == 0
     offset = 0 if prior is None else 1
 
     seed_cols = [_CNT, _EXCL, _N0, _S0, _WLO, _WHI]
@@ -98,7 +101,8 @@ def running_stats(
                                *[F.lit(None).cast("bigint").alias(c) for c in seed_cols], *carry)
     else:
         tagged = _assign_chunks(base, hot_side, offset)
-        seeds = _seeds(tagged, hot, keys, buckets, prior)
+        seeds = _prior_seeds(key_stats, prior, keys) if prior is not None and direct else _seeds(
+            tagged, hot, keys, buckets, prior)
         rows = tagged.select(*keys, _CH, F.lit(_DATA).alias(_KIND), _ORD, _VAL,
                              *[F.lit(None).cast("bigint").alias(c) for c in seed_cols], *carry)
         seed_rows = seeds.select(*keys, _CH, F.lit(_SEED).alias(_KIND),
@@ -209,6 +213,28 @@ def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int,
     return found.select(*keys, _CH, _VAL, F.col("_rs_prior").alias(_CNT), _EXCL).join(prefix, [*keys, _CH])
 
 
+def _prior_seeds(key_stats: DataFrame, prior: DataFrame, keys: list[str]) -> DataFrame:
+    """Seeds for the single chunk (number 1) of each key continuing from the stored histogram:
+    the histogram's values whose ranks overlap the chunk's window, found with a running count
+    over the key's distinct values."""
+    totals = prior.groupBy(*keys).agg(
+        F.sum("count").cast("bigint").alias(_N0), F.sum(F.col("value") * F.col("count")).cast("bigint").alias(_S0))
+    m = F.col("_rs_rows")
+    win = key_stats.join(totals, keys).select(
+        *keys, _N0, _S0,
+        F.greatest(F.lit(1), F.floor((F.col(_N0) + m + 1) / 2) - m).cast("bigint").alias(_WLO),
+        F.least(F.col(_N0), F.floor((F.col(_N0) + m) / 2) + 1).cast("bigint").alias(_WHI),
+    )
+    upto = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = prior.join(key_stats.select(*keys), keys, "left_semi").select(
+        *keys, F.col("value").alias(_VAL), F.col("count").alias(_CNT),
+        F.sum("count").over(upto).alias("_rs_cum"))
+    ranked = ranked.withColumn(_EXCL, F.col("_rs_cum") - F.col(_CNT))
+    return ranked.join(win, keys).where(
+        (F.col(_EXCL) < F.col(_WHI)) & (F.col("_rs_cum") >= F.col(_WLO))
+    ).select(*keys, F.lit(1).alias(_CH), _VAL, _CNT, _EXCL, _N0, _S0, _WLO, _WHI)
+
+
 class _Chunk:
     """Two-heap state of one (key, chunk), seeded with the explicit middle of earlier rows."""
 
