@@ -304,56 +304,74 @@ class _Chunk:
 
 
 def _running_pass(batches, keys: list[str], carry: list[str]):
+    """The ordered pass: rows arrive sorted by (key, chunk, kind, order). Seed rows of a chunk
+    come first and set up its heaps; then every data row is inserted and its figures emitted."""
     gcols = [*keys, _CH]
-    state: _Chunk | None = None
     last_key = None
+    st: _Chunk | None = None
+    ready = False
+    lo: list[int] = []
+    hi: list[int] = []
+    nlo = n = total = 0
     for pdf in batches:
-        if pdf.empty:
+        size = len(pdf)
+        if size == 0:
             continue
         gk = list(zip(*[pdf[c].tolist() for c in gcols]))
-        kinds = pdf[_KIND].to_numpy()
+        kinds = pdf[_KIND].tolist()
         vals = pdf[_VAL].tolist()
+        if _SEED in kinds:
+            cnt, excl = pdf[_CNT].tolist(), pdf[_EXCL].tolist()
+            n0s, s0s = pdf[_N0].tolist(), pdf[_S0].tolist()
+            wlos, whis = pdf[_WLO].tolist(), pdf[_WHI].tolist()
         out_idx: list[int] = []
-        med2_all: list[int] = []
-        low_all: list[int] = []
-        n_parts: list[np.ndarray] = []
-        tot_parts: list[np.ndarray] = []
-        i, size = 0, len(pdf)
-        while i < size:
-            j = i
+        med2_out: list[int] = []
+        low_out: list[int] = []
+        n_out: list[int] = []
+        tot_out: list[int] = []
+        for i in range(size):
             key = gk[i]
-            while j < size and gk[j] == key:
-                j += 1
             if key != last_key:
-                state, last_key = _Chunk(), key
-            seg_kind = kinds[i:j]
-            seeds = np.nonzero(seg_kind == _SEED)[0] + i
-            if len(seeds):
-                if state.ready:
+                last_key, st, ready = key, _Chunk(), False
+            if kinds[i] == _SEED:
+                if ready:
                     raise RuntimeError("seed rows arrived after data rows")
-                cnt, excl = pdf[_CNT].to_numpy(), pdf[_EXCL].to_numpy()
-                first = seeds[0]
-                state.n0, state.s0 = int(pdf[_N0].iat[first]), int(pdf[_S0].iat[first])
-                state.wlo, state.whi = int(pdf[_WLO].iat[first]), int(pdf[_WHI].iat[first])
-                state.seeds.extend((vals[s], int(cnt[s]), int(excl[s])) for s in seeds)
-            data = np.nonzero(seg_kind == _DATA)[0] + i
-            if len(data):
-                if not state.ready:
-                    state.start()
-                m2, lw, ns, ts = state.feed([vals[d] for d in data])
-                out_idx.extend(data.tolist())
-                med2_all.extend(m2)
-                low_all.extend(lw)
-                n_parts.append(ns)
-                tot_parts.append(ts)
-            i = j
+                if not st.seeds:
+                    st.n0, st.s0 = int(n0s[i]), int(s0s[i])
+                    st.wlo, st.whi = int(wlos[i]), int(whis[i])
+                st.seeds.append((int(vals[i]), int(cnt[i]), int(excl[i])))
+                continue
+            if not ready:
+                st.start()
+                lo, hi, nlo, n, total, ready = st.lo, st.hi, st.nlo, st.n, st.total, True
+            x = int(vals[i])
+            n += 1
+            total += x
+            if lo and x <= -lo[0]:
+                heappush(lo, -x)
+                nlo += 1
+            else:
+                heappush(hi, x)
+            target = (n + 1) >> 1
+            if nlo > target:
+                heappush(hi, -heappop(lo))
+                nlo -= 1
+            elif nlo < target:
+                heappush(lo, -heappop(hi))
+                nlo += 1
+            m = -lo[0]
+            out_idx.append(i)
+            low_out.append(m)
+            med2_out.append(2 * m if n & 1 else m + hi[0])
+            n_out.append(n)
+            tot_out.append(total)
         if not out_idx:
             continue
         out = pdf.iloc[out_idx][[*keys, _ORD, *carry]].reset_index(drop=True)
-        out[_MED2] = np.asarray(med2_all, dtype=np.int64)
-        out[_LO] = np.asarray(low_all, dtype=np.int64)
-        out[_N] = np.concatenate(n_parts)
-        out[_TOT] = np.concatenate(tot_parts)
+        out[_MED2] = np.asarray(med2_out, dtype=np.int64)
+        out[_LO] = np.asarray(low_out, dtype=np.int64)
+        out[_N] = np.asarray(n_out, dtype=np.int64)
+        out[_TOT] = np.asarray(tot_out, dtype=np.int64)
         yield out
 
 
