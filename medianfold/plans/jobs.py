@@ -75,7 +75,9 @@ def load_zip_report(spark: SparkSession, feed: DataFrame, report_dir: str, state
 
 # Merging a later delivery into the stored date report -------------------------------------------
 
-DATE_BUCKETS = 64
+# Hash buckets of the stored date report. A merge rewrites the buckets holding touched groups, so
+# more buckets mean less rewritten data per merge and more files per store.
+DATE_BUCKETS = 32
 
 
 def _bucket(df: DataFrame, buckets: int = DATE_BUCKETS) -> DataFrame:
@@ -96,10 +98,13 @@ def build_date_store(feed: DataFrame, store: str) -> None:
     buckets of (cmte_id, transaction_dt) so a later merge rewrites only the buckets it touches."""
     clean = C.clean_for_date_report(feed)
     hist = _bucket(value_histogram(clean, ["cmte_id", "transaction_dt"]))
-    hist.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/hist")
-    spark = feed.sparkSession
-    _groups_from_hist(spark.read.parquet(f"{store}/hist")).write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{store}/report")
+    _write_buckets(hist, f"{store}/hist")
+    _write_buckets(_groups_from_hist(feed.sparkSession.read.parquet(f"{store}/hist")), f"{store}/report")
+
+
+def _write_buckets(df: DataFrame, path: str) -> None:
+    """Write `df` partitioned by bucket, each bucket by one task (one file per bucket)."""
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def upsert_date_store(spark: SparkSession, late_feed: DataFrame, store: str, changes_dir: str) -> DataFrame:
@@ -124,12 +129,12 @@ def upsert_date_store(spark: SparkSession, late_feed: DataFrame, store: str, cha
     # The new bucket contents are written to the shared checkpoint folder before the store's
     # buckets are replaced, so the overwrite never reads the files it replaces.
     merged = merged.checkpoint(eager=True)
-    groups = _groups_from_hist(merged).checkpoint(eager=True)
+    groups = _groups_from_hist(merged)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/hist")
-        groups.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/report")
+        _write_buckets(merged, f"{store}/hist")
+        _write_buckets(groups, f"{store}/report")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(changes_dir)

@@ -38,7 +38,7 @@ def duck_rows(folder: str, sql: str):
 
 
 @pytest.mark.parametrize("name", NAMES)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     got = [tuple(_norm(v) for v in r) for r in getattr(catalog, name)(spark, folder).collect()]
