@@ -45,8 +45,8 @@ def write_both_reports(spark: SparkSession, feed: DataFrame, zip_out: str, date_
         by_zip = R.zip_report(zip_rows, ordered=False, chunk_rows=chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
         date_rows = clean.where(F.col("transaction_dt").isNotNull()).select("cmte_id", "transaction_dt", "amount")
         by_date = R.date_report(date_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        D.write_lines(R.zip_report_lines(by_zip), zip_out)
-        D.write_lines(R.date_report_lines(by_date), date_out)
+        D.write_lines(R.zip_report_text(by_zip), zip_out, order="seq")
+        D.write_lines(R.date_report_text(by_date), date_out, order=["cmte_id", "transaction_dt"])
         summary = _summary(spark, [("by_zip", by_zip, "total_zip_amt"), ("by_date", by_date, "total_amt")])
         result = spark.createDataFrame(summary.collect(), SUMMARY_SCHEMA)
         by_zip.unpersist()

@@ -107,14 +107,18 @@ def sort_arrival(feed: DataFrame) -> DataFrame:
     return dense_positions(rows, None, "seq", "pos").select("seq", "pos")
 
 
-def zip_report_lines(report: DataFrame) -> DataFrame:
-    """(pos, line): the ZIP report rendered as pipe-delimited text, pos in seq order."""
-    lines = report.select(
+def zip_report_text(report: DataFrame) -> DataFrame:
+    """(seq, line): each ZIP-report row rendered as a pipe-delimited line."""
+    return report.select(
         "seq",
         X.delimited_line("cmte_id", "zip_code", "run_med", "num_zip_trans",
                          X.plain_decimal_text("total_zip_amt")).alias("line"),
     )
-    return dense_positions(lines, None, "seq", "pos").select("pos", "line")
+
+
+def zip_report_lines(report: DataFrame) -> DataFrame:
+    """(pos, line): the ZIP report rendered as pipe-delimited text, pos in seq order."""
+    return dense_positions(zip_report_text(report), None, "seq", "pos").select("pos", "line")
 
 
 # Per-key final figures --------------------------------------------------------------------------
@@ -205,14 +209,19 @@ def sort_recipient_date(feed: DataFrame) -> DataFrame:
     return dense_positions(groups, "cmte_id", "transaction_dt", "pos", block=None)
 
 
-def date_report_lines(report: DataFrame) -> DataFrame:
-    """(pos, line): the date report rendered as pipe-delimited text in report order."""
-    lines = report.select(
+def date_report_text(report: DataFrame) -> DataFrame:
+    """(cmte_id, transaction_dt, line): each date-report row as a pipe-delimited line."""
+    return report.select(
         "cmte_id", "transaction_dt",
         X.delimited_line("cmte_id", "transaction_dt", "median", "num_trans",
                          X.plain_decimal_text("total_amt")).alias("line"),
     )
-    return dense_positions(lines, "cmte_id", "transaction_dt", "pos", block=None).select("pos", "line")
+
+
+def date_report_lines(report: DataFrame) -> DataFrame:
+    """(pos, line): the date report rendered as pipe-delimited text in report order."""
+    return dense_positions(date_report_text(report), "cmte_id", "transaction_dt", "pos",
+                           block=None).select("pos", "line")
 
 
 def format_dates(feed: DataFrame) -> DataFrame:

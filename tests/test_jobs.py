@@ -3,6 +3,7 @@ single computation over everything."""
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -29,13 +30,22 @@ def text_feed(spark):
     return f.withColumn("cmte_id", F.when(F.col("seq") == 4, F.lit("C|3")).otherwise(F.col("cmte_id")))
 
 
+def part_lines(folder: str) -> list[str]:
+    """The lines of a written text folder, part files in name order."""
+    out = []
+    for part in sorted(glob.glob(f"{folder}/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            out.extend(fh.read().splitlines())
+    return out
+
+
 def test_write_both_reports_round_trip(spark):
     out = tempfile.mkdtemp(prefix="both-", dir="/tmp")
     f = text_feed(spark)
     summary = {r["report"]: (r["rows"], r["total"]) for r in
                J.write_both_reports(spark, f, f"{out}/zip", f"{out}/date").collect()}
-    zip_lines = [r[0] for r in spark.read.text(f"{out}/zip").collect()]
-    date_lines = [r[0] for r in spark.read.text(f"{out}/date").collect()]
+    zip_lines = part_lines(f"{out}/zip")
+    date_lines = part_lines(f"{out}/date")
     # 10.5 and 46.5 are ties: they go to the even neighbour.
     assert zip_lines == [
         "C1|10001|10|1|10.5", "C1|10001|15|2|30.5", '"C""2"|10001|10|3|35.5',
