@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An amount is an optional minus sign, ASCII digits and at most two decimals; nothing else.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# An amount is an optional minus sign, ASCII digits and at most two decimals; nothing else
+# (\z, unlike $, does not match before a trailing line break).
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # A date is exactly eight ASCII digits, month, day and four-digit year.
-DATE_PATTERN = r"^[0-9]{8}$"
+DATE_PATTERN = r"^[0-9]{8}\z"
 AMOUNT_TYPE = "decimal(38,2)"
 MEDIAN_TYPE = "decimal(38,3)"
 

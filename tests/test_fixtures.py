@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from medianfold.operators import cleaning as C
 from medianfold.plans import reports as R
 from tests.records import feed, pipe_rows
@@ -136,3 +138,11 @@ C1|10001|02302017|$50|
     assert [r["transaction_dt"] is not None for r in clean] == [True, True, False]
     reasons = {r["seq"]: r["reason"] for r in C.rejected_rows(f).collect()}
     assert reasons == {4: "bad_amount", 5: "bad_amount", 6: "bad_amount", 7: "bad_amount", 8: "bad_amount"}
+
+
+def test_trailing_line_break_is_not_a_valid_amount_or_date(spark):
+    f = feed(spark, "C1|10001|01012017|100|\nC1|10001|01012017|7|")
+    f = f.withColumn("transaction_amt", F.when(F.col("seq") == 1, F.lit("100\n")).otherwise(F.col("transaction_amt")))
+    f = f.withColumn("transaction_dt", F.when(F.col("seq") == 2, F.lit("01012017\n")).otherwise(F.col("transaction_dt")))
+    clean = {r["seq"]: r for r in C.clean_contributions(f).collect()}
+    assert set(clean) == {2} and clean[2]["transaction_dt"] is None
