@@ -179,7 +179,7 @@ def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int,
     )
     hist = hist.join(bounds, keys).select(
         *keys, _CH, _VAL, "_rs_c",
-        F.size(F.filter("_rs_bounds", lambda b: b < F.col(_VAL))).alias("_rs_b"),
+        _bucket_of(F.col(_VAL), F.col("_rs_bounds"), 0, buckets - 1).alias("_rs_b"),
     )
 
     # Cumulative bucket counts of earlier chunks on a dense (chunk, bucket) grid per hot key.
@@ -235,6 +235,16 @@ def _prior_seeds(key_stats: DataFrame, prior: DataFrame, keys: list[str]) -> Dat
     ).select(*keys, F.lit(1).alias(_CH), _VAL, _CNT, _EXCL, _N0, _S0, _WLO, _WHI)
 
 
+def _bucket_of(value, bounds, lo: int, hi: int):
+    """lo plus the number of bounds[lo:hi] below `value` (bounds ascending), as a binary search
+    unrolled into nested CASE expressions: log2(buckets) comparisons per row, code-generated."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(F.get(bounds, mid) < value, _bucket_of(value, bounds, mid + 1, hi)).otherwise(
+        _bucket_of(value, bounds, lo, mid))
+
+
 class _Chunk:
     """Two-heap state of one (key, chunk), seeded with the explicit middle of earlier rows."""
 
