@@ -183,3 +183,8 @@ WRITE_BOTH_REPORTS_SQL = (
     f"SELECT 'by_date', count(*), CAST(coalesce(sum(total_amt), 0) AS DECIMAL(38,2)) "
     f"FROM ({STATS_BY_RECIPIENT_DATE_SQL})"
 )
+
+SCAN_ARRIVAL_ORDER_SQL = (
+    "SELECT line_id, row_number() OVER (ORDER BY src_file, line_no) AS pos FROM contribution_lines "
+    "WHERE NOT regexp_full_match(line, '\\s*')"
+)
