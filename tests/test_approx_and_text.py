@@ -81,3 +81,33 @@ def test_rendering_of_amounts(spark):
     df = spark.createDataFrame([("384.00",), ("10.50",), ("-7.25",), ("0.00",), ("1000.10",)], "a string")
     out = [r[0] for r in df.select(X.plain_decimal_text(F.col("a").cast("decimal(38,2)"))).collect()]
     assert out == ["384", "10.5", "-7.25", "0", "1000.1"]
+
+
+def test_final_figures_are_the_last_running_figures(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    running = catalog.running_stats_by_zip(spark, folder).collect()
+    last = {}
+    for r in running:
+        last[r["zip_code"]] = (r["run_med"], r["num_zip_trans"], r["total_zip_amt"])
+    final = {r["zip_code"]: (r["median"], r["num_zip_trans"], r["total_zip_amt"])
+             for r in catalog.stats_by_zip(spark, folder).collect()}
+    assert final == last
+
+
+def test_approx_stats_by_zip(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    groups = defaultdict(list)
+    for r in C.clean_for_zip_report(catalog._feed(spark, folder)).collect():
+        groups[r["zip_code"]].append(r["amount"])
+    got = catalog.approx_stats_by_zip(spark, folder).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        amounts = groups[r["zip_code"]]
+        assert r["num_zip_trans"] == len(amounts) and r["total_zip_amt"] == sum(amounts)
+        assert within_rank_error(amounts, r["approx_median"])
+
+
+def test_cleaning_outcomes_cover_every_row(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    total = sum(r["rows"] for r in catalog.cleaning_summary(spark, folder).collect())
+    assert total == catalog._feed(spark, folder).count()
