@@ -32,6 +32,13 @@ def _summary(spark: SparkSession, parts: list[tuple[str, DataFrame, str]]) -> Da
     return out
 
 
+def _written(spark: SparkSession, path: str, total_field: int) -> DataFrame:
+    """The rows of a written report folder, read back with the line parsing rules: the exact total
+    in field `total_field` of each line."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return D.parse_lines(lines).select(F.get("_fields", total_field).cast(X.AMOUNT_TYPE).alias("total"))
+
+
 # Both reports from one read ---------------------------------------------------------------------
 
 def write_both_reports(spark: SparkSession, feed: DataFrame, zip_out: str, date_out: str,
@@ -42,18 +49,17 @@ def write_both_reports(spark: SparkSession, feed: DataFrame, zip_out: str, date_
     clean = C.clean_contributions(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         zip_rows = clean.where(F.length("zip_code") == 5).select("seq", "cmte_id", "zip_code", "amount")
-        by_zip = R.zip_report(zip_rows, ordered=False, chunk_rows=chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
         date_rows = clean.where(F.col("transaction_dt").isNotNull()).select("cmte_id", "transaction_dt", "amount")
-        by_date = R.date_report(date_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        D.write_lines(R.zip_report_text(by_zip), zip_out, order="seq")
-        D.write_lines(R.date_report_text(by_date), date_out, order=["cmte_id", "transaction_dt"])
-        summary = _summary(spark, [("by_zip", by_zip, "total_zip_amt"), ("by_date", by_date, "total_amt")])
-        result = spark.createDataFrame(summary.collect(), SUMMARY_SCHEMA)
-        by_zip.unpersist()
-        by_date.unpersist()
-        return result
+        D.write_lines(R.zip_report_text(R.zip_report(zip_rows, ordered=False, chunk_rows=chunk_rows)),
+                      zip_out, order="seq")
+        D.write_lines(R.date_report_text(R.date_report(date_rows)), date_out, order=["cmte_id", "transaction_dt"])
     finally:
         clean.unpersist()
+    # The summary is taken from the written folders, so it counts exactly what was written and
+    # the reports themselves are never held in memory.
+    summary = _summary(spark, [("by_zip", _written(spark, zip_out, 4), "total"),
+                               ("by_date", _written(spark, date_out, 4), "total")])
+    return spark.createDataFrame(summary.collect(), SUMMARY_SCHEMA)
 
 
 # Continuing the ZIP report with a later delivery ------------------------------------------------

@@ -74,7 +74,6 @@ def running_component(feed: DataFrame, which: str, chunk_rows: int = DEFAULT_CHU
     """One running figure of the ZIP report: 'count', 'sum' or 'median' (exact, unrounded)."""
     clean = C.clean_for_zip_report(feed)
     if which == "count":
-        # Count and total need no median: plain window aggregates, partial per ZIP.
         return _running_window(clean).select("seq", "zip_code", "num_zip_trans")
     if which == "sum":
         return _running_window(clean).select("seq", "zip_code", "total_zip_amt")
