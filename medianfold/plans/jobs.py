@@ -62,6 +62,16 @@ def write_both_reports(spark: SparkSession, feed: DataFrame, zip_out: str, date_
     return spark.createDataFrame(summary.collect(), SUMMARY_SCHEMA)
 
 
+def write_both_reports_from_text(spark: SparkSession, input_path: str, zip_out: str, date_out: str,
+                                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The whole job from raw delivered files: read the pipe-delimited lines under `input_path`
+    (arrival order: file name, then line), read them as records (header and blank lines skipped,
+    short lines padded), and write both reports as text folders."""
+    lines = D.read_text_lines(spark, input_path)
+    recs = D.lenient_records(lines.withColumnRenamed("line_id", "seq").select("seq", "src_file", "line_no", "line"))
+    return write_both_reports(spark, recs, zip_out, date_out, chunk_rows)
+
+
 # Continuing the ZIP report with a later delivery ------------------------------------------------
 
 def load_zip_report(spark: SparkSession, feed: DataFrame, report_dir: str, state_dir: str,

@@ -95,3 +95,31 @@ def test_upsert_equals_recomputation(spark, data_dir):
     before = {(r["cmte_id"], r["transaction_dt"]) for r in R.stats_by_recipient_date(main).collect()}
     for r in merged.where(F.col("change") == "inserted").collect():
         assert (r["cmte_id"], r["transaction_dt"]) not in before
+
+
+def test_job_from_raw_text_files(spark):
+    # A seven-line delivery with made-up names and ids around the five used fields.
+    sample = [
+        ("C00629618", "90017", "01032017", "40", "H6CA34245"),
+        ("C00177436", "300047357", "01312017", "384", ""),
+        ("C00384818", "028956146", "01122017", "250", ""),
+        ("C00177436", "307502818", "01312017", "230", ""),
+        ("C00177436", "041051896", "01312017", "384", ""),
+        ("C00384818", "028956146", "01122017", "333", ""),
+        ("C00177436", "041051935", "01312017", "384", ""),
+    ]
+    lines = []
+    for cmte, zip_code, day, amt, other in sample:
+        f = ["N", "TER", "P", "201701230300133512", "15C", "IND", "DOE, JANE", "ANYTOWN", "CA", zip_code,
+             "ACME", "ENGINEER", day, amt, other, "PR1", "1141239", "", "", "2012520171368850783"]
+        lines.append("|".join([cmte] + f[:9] + [f[9]] + f[10:]))
+    folder = tempfile.mkdtemp(prefix="raw-", dir="/tmp")
+    with open(f"{folder}/itcont.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    out = tempfile.mkdtemp(prefix="raw-out-", dir="/tmp")
+    J.write_both_reports_from_text(spark, f"{folder}/itcont.txt", f"{out}/zip", f"{out}/date")
+    assert part_lines(f"{out}/zip") == [
+        "C00177436|30004|384|1|384", "C00384818|02895|250|1|250", "C00177436|30750|230|1|230",
+        "C00177436|04105|384|1|384", "C00384818|02895|292|2|583", "C00177436|04105|384|2|768",
+    ]
+    assert part_lines(f"{out}/date") == ["C00177436|01312017|384|4|1382", "C00384818|01122017|292|2|583"]
