@@ -171,11 +171,13 @@ def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int,
         F.least(F.col(_N0), F.floor((F.col(_N0) + m) / 2) + 1).cast("bigint").alias(_WHI),
     ).where(F.col(_N0) > 0)
 
-    # Value histogram per chunk, and per-key bucket boundaries (approximate quantiles; they only
-    # decide how much is fetched, never the result).
+    # Value histogram per chunk, and per-key bucket boundaries: quantiles of the key's amounts.
+    # They only decide how much is fetched, never the result, but every task must see the same
+    # ones, so they are exact (deterministic when a stage is recomputed), computed from the
+    # histogram with its counts as frequencies: memory per distinct amount, not per row.
     probs = [i / buckets for i in range(1, buckets)]
     bounds = hist.groupBy(*keys).agg(
-        F.percentile_approx(_VAL, F.array(*[F.lit(p) for p in probs]), F.lit(1000)).alias("_rs_bounds")
+        F.percentile(F.col(_VAL), F.array(*[F.lit(p) for p in probs]), F.col("_rs_c")).alias("_rs_bounds")
     )
     hist = hist.join(bounds, keys).select(
         *keys, _CH, _VAL, "_rs_c",
