@@ -118,9 +118,15 @@ def build_date_store(feed: DataFrame, store: str) -> None:
     _write_buckets(_groups_from_hist(feed.sparkSession.read.parquet(f"{store}/hist")), f"{store}/report")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Write `df` partitioned by bucket, each bucket by one task (one file per bucket)."""
-    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+def _write_buckets(df: DataFrame, path: str, buckets: int = DATE_BUCKETS) -> None:
+    """Write `df` partitioned by bucket. Each bucket's groups are spread over
+    shuffle partitions / buckets tasks (at least one), so a large bucket is written in parallel
+    and no task holds a whole bucket; each task writes one file into the buckets it holds."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_bucket = max(1, partitions // buckets)
+    part = F.pmod(F.hash("cmte_id", "transaction_dt", F.lit(1)), F.lit(per_bucket))
+    (df.repartition(partitions, F.col("bucket"), part)
+       .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
 def upsert_date_store(spark: SparkSession, late_feed: DataFrame, store: str, changes_dir: str) -> DataFrame:
