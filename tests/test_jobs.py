@@ -97,6 +97,22 @@ def test_upsert_equals_recomputation(spark, data_dir):
         assert (r["cmte_id"], r["transaction_dt"]) not in before
 
 
+def test_upsert_with_buckets_written_by_several_tasks(spark, data_dir):
+    # 96 shuffle partitions over 32 buckets: each bucket is written by three tasks.
+    folder = f"{data_dir}/sf0.001"
+    main, late = read_feed(spark, folder), read_feed(spark, folder, "late_contributions")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "96")
+    try:
+        out = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+        J.build_date_store(main, f"{out}/store")
+        J.upsert_date_store(spark, late, f"{out}/store", f"{out}/changes")
+        merged = J.read_date_store(spark, f"{out}/store").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert merged == R.stats_by_recipient_date(main.unionByName(late)).collect()
+
+
 def test_job_from_raw_text_files(spark):
     # A seven-line delivery with made-up names and ids around the five used fields.
     sample = [
