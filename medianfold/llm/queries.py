@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medianfold.llm import byte_bpe, line_dedup, mixing, near_dups, personal_data, quality, toxicity
+from medianfold.llm import byte_bpe, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -79,3 +79,14 @@ def with_length(docs: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, by pairs of words."""
     return near_dups.near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links by cosine and its group."""
+    return embedding_dups.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words outside passages that occur elsewhere, as counts and a digest."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medianfold.session import shared_folder
+from medianfold.session import run_folder, shared_folder
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[ \t-\r]"
@@ -43,3 +43,10 @@ def materialised(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Like `materialised`, as Parquet: smaller, and each later use reads only its columns."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
