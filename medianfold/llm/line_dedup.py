@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medianfold.llm.text import materialised
+
 RATIO = 0.1
 MIN_PAGES = 4
 
@@ -46,8 +48,9 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", r
 def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = RATIO,
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """The pages with their columns, `text_col` without its site's boilerplate lines."""
-    common = boilerplate_lines(pages, site_col, text_col, ratio, min_pages).select(
-        F.col("site").alias("_site"), F.col("lines").alias("_common"))
+    # Written first: a join of two plain tables can split a site that holds very many pages.
+    common = materialised(boilerplate_lines(pages, site_col, text_col, ratio, min_pages).select(
+        F.col("site").alias("_site"), F.col("lines").alias("_common")))
     site = F.coalesce(F.concat(F.lit("="), F.col(site_col).cast("string")), F.lit(""))
     kept = F.filter(_lines(text_col), lambda line: ~_filled(line) | ~F.array_contains(F.col("_common"), _key(line)))
     cleaned = F.when(F.col("_common").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))

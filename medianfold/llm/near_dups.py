@@ -112,8 +112,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = materialised(signed.groupBy("key1", "key2").agg(F.min("id").alias("class")))
     firsts = signed.join(classes, F.col("id") == F.col("class"), "left_semi")
     joined = _join_classes(firsts, sets, similarity)
-    known = (classes.join(joined.withColumnRenamed("id", "class"), "class", "left")
-             .select("key1", "key2", F.coalesce("component", "class").alias("component")))
+    known = materialised(classes.join(joined.withColumnRenamed("id", "class"), "class", "left")
+                         .select("key1", "key2", F.coalesce("component", "class").alias("component")))
     found = signed.select("id", "key1", "key2").join(known, ["key1", "key2"]).select("id", "component")
     alone = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     return _with_all(alone, signed, found, id_col)
@@ -131,7 +131,9 @@ def _with_all(docs: DataFrame, signed: DataFrame, found: DataFrame, id_col: str)
 def _join_classes(firsts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Components of the classes' first documents: `id` and `component`, for linked ones only."""
     spread = firsts.select("id", "n", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
+    # Tables of keys are written before they are joined: a join of two plain tables can split a key that
+    # holds very many rows.
+    shared = materialised(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1))
     members = materialised(spread.join(shared, "bucket", "left_semi"))
     involved = members.select("id").distinct()
     full = materialised(sets.join(involved, "id", "left_semi"))

@@ -146,20 +146,22 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     of `first` and `end` (exclusive), in order. Ranges may touch or overlap; both ends only rise."""
     kind = docs.schema["id"].dataType.simpleString()
     segments = stored(_segments(docs, kind, window, anchor), "segments")
-    shared = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
+    # Tables of keys are written before they are joined: a join of two plain tables can split a key that
+    # holds very many rows.
+    shared = stored(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1), "anchors")
     likely = stored(segments.join(shared, "anchor", "left_semi"), "shared-segments")
     bodies = stored(likely.groupBy("anchor", "body").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "start")).alias("one"), F.first("n").alias("n")), "bodies")
-    varied = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("bodies")).where(F.col("bodies") > 1)
+    varied = stored(bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("bodies")).where(F.col("bodies") > 1), "varied")
     edges = bodies.join(varied, "anchor", "left_semi").select("one.*", "n", "anchor", "body")
     windows = stored(_windows(docs, edges, window), "windows")
     again = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
     part = (windows.join(again, ["anchor", "window"], "left_semi").groupBy("anchor", "body")
             .agg(F.min("at").alias("low"), F.max("at").alias("high")))
     whole = F.col("times") > 1
-    covered = (bodies.join(part, ["anchor", "body"], "left").where(whole | F.col("low").isNotNull())
+    covered = stored(bodies.join(part, ["anchor", "body"], "left").where(whole | F.col("low").isNotNull())
                .select("anchor", "body", F.when(whole, 0).otherwise(F.col("low")).alias("low"),
-                       F.when(whole, F.col("n") - 1).otherwise(F.col("high")).alias("high")))
+                       F.when(whole, F.col("n") - 1).otherwise(F.col("high")).alias("high")), "covered")
     ranges = likely.join(covered, ["anchor", "body"]).select("id", F.struct(
         (F.col("start") + F.col("low")).alias("first"), (F.col("start") + F.col("high") + window).alias("end")).alias("r"))
     return ranges.groupBy("id").agg(F.sort_array(F.collect_list("r")).alias("ranges"))
