@@ -104,19 +104,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per document: the id, `n_shingles`, `component_id` and `kept`, true for the document
     that gives its component the id."""
     kind = docs.schema[id_col].dataType.simpleString()
-    sets = docs.select(F.col(id_col).alias("id"), shingles_of(text_of(text_col), shingle_words).alias("shingles"))
-    keyed = sets.withColumn("n", F.size("shingles").cast("bigint")).withColumn(
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+
+    def sets(some: DataFrame) -> DataFrame:
+        return some.select("id", shingles_of(F.col("text"), shingle_words).alias("shingles"))
+
+    keyed = sets(texts).withColumn("n", F.size("shingles").cast("bigint")).withColumn(
         "key1", F.xxhash64("shingles")).withColumn("key2", F.xxhash64(F.lit(7), "shingles"))
     signed = materialised(keyed.where((F.col("n") > 0) & F.col("id").isNotNull()).mapInArrow(
         _signatures, f"id {kind}, n bigint, key1 bigint, key2 bigint, bands array<bigint>"))
     classes = materialised(signed.groupBy("key1", "key2").agg(F.min("id").alias("class")))
     firsts = signed.join(classes, F.col("id") == F.col("class"), "left_semi")
-    joined = _join_classes(firsts, sets, similarity)
+    joined = _join_classes(firsts, texts, sets, similarity)
     known = materialised(classes.join(joined.withColumnRenamed("id", "class"), "class", "left")
                          .select("key1", "key2", F.coalesce("component", "class").alias("component")))
     found = signed.select("id", "key1", "key2").join(known, ["key1", "key2"]).select("id", "component")
-    alone = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    return _with_all(alone, signed, found, id_col)
+    return _with_all(texts, signed, found, id_col)
 
 
 def _with_all(docs: DataFrame, signed: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
@@ -128,7 +131,7 @@ def _with_all(docs: DataFrame, signed: DataFrame, found: DataFrame, id_col: str)
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
-def _join_classes(firsts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _join_classes(firsts: DataFrame, texts: DataFrame, sets, similarity: float) -> DataFrame:
     """Components of the classes' first documents: `id` and `component`, for linked ones only."""
     spread = firsts.select("id", "n", F.explode("bands").alias("bucket"))
     # Tables of keys are written before they are joined: a join of two plain tables can split a key that
@@ -136,7 +139,7 @@ def _join_classes(firsts: DataFrame, sets: DataFrame, similarity: float) -> Data
     shared = materialised(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1))
     members = materialised(spread.join(shared, "bucket", "left_semi"))
     involved = members.select("id").distinct()
-    full = materialised(sets.join(involved, "id", "left_semi"))
+    full = materialised(sets(texts.join(involved, "id", "left_semi")))
     labels = materialised(involved.select("id", F.col("id").alias("component"), F.lit(0).alias("links")))
     tested = None
     while True:
