@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medianfold.llm import byte_bpe, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, toxicity
+from medianfold.llm.text import stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -45,7 +46,7 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page without the lines common on its host."""
     pages = _table(spark, folder, "pages").select(
         "page_id", line_dedup.host_of(F.col("url")).alias("host"), line_dedup.page_lines(F.col("html")).alias("text"))
-    return line_dedup.drop_boilerplate(pages, "host")
+    return line_dedup.drop_boilerplate(stored(pages, "page-text"), "host")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
