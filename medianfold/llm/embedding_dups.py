@@ -163,9 +163,11 @@ def _compared(tiles: DataFrame, kind: str, size: int, axes: np.ndarray, similari
     """For each pair of tiles: its linked vectors with their number of links and the smallest vector
     that they reach inside the pair."""
     reach = float(np.sqrt(max(2 - 2 * similarity, 0))) + SLACK
-    spans = tiles.select("tile", "low", "high")
-    near = spans.toDF("t", "l", "h").join(spans.toDF("u", "m", "i"), (F.col("t") <= F.col("u"))
-                                          & (F.col("l") <= F.col("i") + reach) & (F.col("m") <= F.col("h") + reach))
+    # Tiles meet in cells as wide as the reach: one side in its own cells, the other in the next ones too.
+    low, high = F.floor(F.col("low") / reach), F.floor(F.col("high") / reach)
+    own = tiles.select(F.col("tile").alias("t"), F.explode(F.sequence(low, high)).alias("cell"))
+    around = tiles.select(F.col("tile").alias("u"), F.explode(F.sequence(low - 1, high + 1)).alias("cell"))
+    near = own.join(around, "cell").where(F.col("t") <= F.col("u")).select("t", "u").distinct()
     held = tiles.select("tile", "members")
     pairs = (near.select("t", "u").join(held.toDF("t", "left"), "t").join(held.toDF("u", "right"), "u")
              .select((F.col("t") == F.col("u")).alias("same"), "left", "right"))

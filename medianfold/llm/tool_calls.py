@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from medianfold.llm.text import materialised
 
@@ -85,7 +86,7 @@ def _parsed(text: str | None):
         return text, "not JSON"
 
 
-@F.pandas_udf("json string, problem string")
+@F.pandas_udf(StructType([StructField("json", StringType()), StructField("problem", StringType())]))
 def _call_line(call_id: pd.Series, name: pd.Series, arguments: pd.Series, schema: pd.Series) -> pd.DataFrame:
     """A call as canonical JSON and the first thing wrong with it."""
     schemas = {s: json.loads(s) for s in schema.dropna().unique()}
@@ -100,7 +101,7 @@ def _call_line(call_id: pd.Series, name: pd.Series, arguments: pd.Series, schema
     return pd.DataFrame(out, columns=["json", "problem"])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _message_line(role: pd.Series, text: pd.Series, call_id: pd.Series) -> pd.Series:
     return pd.Series([canonical({"role": r, "text": t} | ({"call_id": c} if c is not None else {}))
                       for r, t, c in zip(role, text, call_id)], dtype=object)
