@@ -6,13 +6,16 @@ group costs memory in proportion to its distinct amounts, never its rows. The tw
 an even group are averaged in double precision, which is exact for whole cents below 2^52, so the
 median is carried as twice its value in cents: a whole number, exact, and ready for either
 rounding rule.
+
+Groups that may hold a good part of all rows, such as a ZIP area, go through `large_group_stats`, which
+never brings a group's distinct amounts together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medianfold.functions import exprs as X
@@ -37,3 +40,27 @@ def approx_group_stats(df: DataFrame, keys: Sequence[str], amount: str = "amount
         F.count(F.lit(1)).alias("n"),
         F.sum(amount).cast(X.AMOUNT_TYPE).alias("total"),
     )
+
+
+def large_group_stats(df: DataFrame, keys: Sequence[str], amount: str = "amount", width: int = 10_000) -> DataFrame:
+    """The same figures as `group_stats` without gathering a group. Equal amounts are counted first, then
+    ranges of `width` cents; only the ranges that hold a middle rank are looked into."""
+    counts = df.groupBy(*keys, X.cents(amount).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(amount).alias("_s")).withColumn("_range", F.floor(F.col("_v") / F.lit(width)))
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_c"), F.sum("_s").alias("_s"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.col("n")
+    low, high = F.floor((n + 1) / 2), F.floor(n / 2) + 1  # ranks of the two middle values
+    ranked = ranges.select(*keys, "_range", (F.sum("_c").over(upto) - F.col("_c")).alias("_before"),
+                           F.sum("_c").over(upto).alias("_upto"), F.sum("_c").over(group).alias("n"),
+                           F.sum("_s").over(group).cast(X.AMOUNT_TYPE).alias("total"))
+    middle = ranked.where((F.col("_before") < high) & (F.col("_upto") >= low)).drop("_upto")
+    inside = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    values = counts.select(*keys, "_range", "_v", "_c").join(middle, [*keys, "_range"]).withColumn(
+        "_upto", F.col("_before") + F.sum("_c").over(inside))
+
+    def at(rank):
+        return F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank), F.col("_v")))
+
+    return values.groupBy(*keys, "n", "total").agg((at(low) + at(high)).alias("med2")).select(*keys, "med2", "n", "total")

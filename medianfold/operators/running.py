@@ -6,8 +6,8 @@ per key, and `median` is refused over a running frame, so the median is computed
 pass with two heaps (a max-heap of the lower half and a min-heap of the upper half).
 
 Scale: a key may hold a third of all rows, and one task must never receive a whole key. Keys with
-more than `chunk_rows` rows are therefore cut into chunks of consecutive order values, and every
-chunk runs in its own task, in parallel. A chunk only needs to know about the rows of its key that
+more than `chunk_rows` rows are therefore cut into chunks of about as many rows, consecutive in order,
+and every chunk runs in its own task, in parallel. A chunk only needs to know about the rows of its key that
 came before it through a *seed*:
 
 * N0 and S0, the count and total of earlier rows (a prefix sum over per-chunk counts), and
@@ -76,19 +76,16 @@ def running_stats(
     base = df.select(*keys, F.col(order).cast("bigint").alias(_ORD),
                      X.cents(amount).alias(_VAL), *carry)
 
-    key_stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rs_rows"), F.min(_ORD).alias("_rs_first"), F.max(_ORD).alias("_rs_last")
-    )
+    key_stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rs_rows"))
     nch = F.ceil(F.col("_rs_rows") / F.lit(chunk_rows)).cast("int").alias("_rs_nch")
     if prior is None:
         # Only keys too large for one task are cut; at most rows / chunk_rows of them.
-        hot = key_stats.where(F.col("_rs_rows") > F.lit(chunk_rows)).select(*keys, "_rs_first", "_rs_last", nch)
+        hot = key_stats.where(F.col("_rs_rows") > F.lit(chunk_rows)).select(*keys, nch)
         seeded = hot.limit(1).count() > 0
-        hot_side = F.broadcast(hot)
     else:
         # Every key continues from the stored histogram, so every key takes a seed.
-        hot = key_stats.select(*keys, "_rs_first", "_rs_last", nch)
-        seeded, hot_side = True, hot
+        hot = key_stats.select(*keys, nch)
+        seeded = True
         # When every key's new rows fit one chunk, each seed is read straight off the stored
         # histogram; the bucket machinery is only needed for chunks after the first.
         direct = hot.where(F.col("_rs_nch") > 1).limit(1).count() == 0
@@ -100,7 +97,7 @@ def running_stats(
         stream = tagged.select(*keys, _CH, F.lit(_DATA).alias(_KIND), _ORD, _VAL,
                                *[F.lit(None).cast("bigint").alias(c) for c in seed_cols], *carry)
     else:
-        tagged = _assign_chunks(base, hot_side, offset)
+        tagged = _assign_chunks(base, hot, keys, chunk_rows, offset)
         seeds = _prior_seeds(key_stats, prior, keys) if prior is not None and direct else _seeds(
             tagged, hot, keys, buckets, prior)
         rows = tagged.select(*keys, _CH, F.lit(_DATA).alias(_KIND), _ORD, _VAL,
@@ -130,17 +127,22 @@ def running_stats(
     )
 
 
-def _assign_chunks(base: DataFrame, hot: DataFrame, offset: int) -> DataFrame:
-    """Chunk number per row: the rows of a key in `hot` are cut into `_rs_nch` equal ranges of
-    their order values (numbered from `offset`); other keys are chunk 0."""
-    keys = [c for c in hot.columns if c not in ("_rs_first", "_rs_last", "_rs_nch")]
-    j = base.join(hot, keys, "left")
-    chunk = F.when(F.col("_rs_nch").isNull(), F.lit(0)).otherwise(
-        F.expr(f"(({_ORD} - _rs_first) * _rs_nch) div (_rs_last - _rs_first + 1) + {offset}")
-    ).cast("int")
-    return j.withColumn(_CH, chunk).withColumn("_rs_hot", F.col("_rs_nch").isNotNull()).drop(
-        "_rs_first", "_rs_last", "_rs_nch"
-    )
+def _assign_chunks(base: DataFrame, hot: DataFrame, keys: list[str], chunk_rows: int, offset: int) -> DataFrame:
+    """Chunk number per row: the rows of a key in `hot` are cut into chunks numbered from `offset`;
+    other keys are chunk 0.
+
+    Rows are counted per narrow block of order values. These are unique within a key, so a block holds
+    no more rows than it is wide, and a chunk, made of neighbouring blocks, at most `chunk_rows` and one
+    block more, whatever gaps the order has."""
+    blocked = base.withColumn("_rs_block", F.floor(F.col(_ORD) / F.lit(max(1, chunk_rows // 16))))
+    sizes = blocked.join(hot.select(*keys), keys, "left_semi").groupBy(*keys, "_rs_block").agg(
+        F.count(F.lit(1)).alias("_rs_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_rs_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rs_rows").over(earlier), F.lit(0))
+    cuts = sizes.select(*keys, "_rs_block", (F.floor(before / F.lit(chunk_rows)) + offset).cast("int").alias("_rs_cut"))
+    return (blocked.join(cuts, [*keys, "_rs_block"], "left")
+            .withColumn(_CH, F.coalesce("_rs_cut", F.lit(0))).withColumn("_rs_hot", F.col("_rs_cut").isNotNull())
+            .drop("_rs_block", "_rs_cut"))
 
 
 def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int,

@@ -110,15 +110,19 @@ def sort_arrival(spark, folder):
 
 
 def sort_recipient_date(spark, folder):
-    return R.sort_recipient_date(_feed(spark, folder))
+    return R.sort_recipient_date(_feed(spark, folder), run_folder(spark, "sort_recipient_date"))
 
 
 def sink_delimited(spark, folder):
-    return R.zip_report_lines(R.running_stats_by_zip(_feed(spark, folder)))
+    """The ZIP report as text files, in arrival order."""
+    report = R.zip_report(C.clean_for_zip_report(_feed(spark, folder)), ordered=False)
+    return J.write_report_text(R.zip_report_text(report), ["seq"], run_folder(spark, "zip_report_text"))
 
 
 def write_date_report_text(spark, folder):
-    return R.date_report_lines(R.stats_by_recipient_date(_feed(spark, folder)))
+    """The date report as text files, by recipient and date text."""
+    lines = R.date_report_text(R.stats_by_recipient_date(_feed(spark, folder)))
+    return J.write_report_text(lines, ["cmte_id", "transaction_dt"], run_folder(spark, "date_report_text"))
 
 
 # Cleaning ---------------------------------------------------------------------------------------
@@ -203,6 +207,10 @@ def union_batches(spark, folder):
     return J.union_batches(_feed(spark, folder), _late(spark, folder))
 
 
+def repeated_deliveries(spark, folder):
+    return J.repeated_deliveries(_feed(spark, folder))
+
+
 def running_stats_all_deliveries(spark, folder):
     return J.running_stats_all_deliveries(_feed(spark, folder), _late(spark, folder))
 

@@ -5,6 +5,8 @@ They state the same rules without Spark: exact decimals, window medians over run
 and positions by row_number. Tests run each one beside its Spark job and compare the rows.
 """
 
+from medianfold.sources.records import RECORD_FIELDS
+
 # A well-formed amount and a real MMddyyyy date, in DuckDB terms.
 _AMOUNT_OK = r"coalesce(regexp_full_match(transaction_amt, '-?[0-9]+(\.[0-9]{1,2})?'), false)"
 _DATE = (
@@ -188,3 +190,11 @@ SCAN_ARRIVAL_ORDER_SQL = (
     "SELECT line_id, row_number() OVER (ORDER BY src_file, line_no) AS pos FROM contribution_lines "
     "WHERE NOT regexp_full_match(line, '\\s*')"
 )
+
+_RECORD = ", ".join(f"coalesce({name}, '')" for name in RECORD_FIELDS)
+REPEATED_DELIVERIES_SQL = f"""
+SELECT seq, src_file, first_seq, first_file, copy_no FROM (
+    SELECT seq, src_file, first_value(seq) OVER same AS first_seq, first_value(src_file) OVER same AS first_file,
+           row_number() OVER same AS copy_no
+    FROM contributions WINDOW same AS (PARTITION BY {_RECORD} ORDER BY seq))
+WHERE copy_no > 1"""

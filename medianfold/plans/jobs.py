@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from medianfold.functions import exprs as X
 from medianfold.operators import cleaning as C
-from medianfold.operators.positions import dense_positions
+from medianfold.operators.positions import dense_positions, ordered_positions
+from medianfold.operators.totals import running_totals
 from medianfold.operators.running import DEFAULT_CHUNK_ROWS, running_stats, value_histogram
 from medianfold.plans import reports as R
 from medianfold.sources import delimited as D
+from medianfold.sources.records import RECORD_FIELDS
 
 SUMMARY_SCHEMA = "report STRING, rows BIGINT, total DECIMAL(38,2)"
 
@@ -72,6 +74,25 @@ def write_both_reports_from_text(spark: SparkSession, input_path: str, zip_out:
     return write_both_reports(spark, recs, zip_out, date_out, chunk_rows)
 
 
+def write_report_text(lines: DataFrame, order: list[str], out: str) -> DataFrame:
+    """Write rendered report lines as text files to `out`/text, in the order of the unique columns `order`.
+    Returns (pos, line), each line with its place. The report is computed once."""
+    placed = ordered_positions(lines, order, f"{out}/lines").select("pos", "line")
+    D.write_lines(placed, f"{out}/text")
+    return placed
+
+
+def written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(pos, line): the lines of a written report folder with their places."""
+    return dense_positions(D.read_text_lines(spark, path), None, "line_id", "pos").select("pos", "line")
+
+
+def running_stats_from_text(spark: SparkSession, input_path: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The ZIP report straight from delivered text files, in arrival order: file, then line."""
+    records = D.lenient_records(D.read_text_lines(spark, input_path).withColumnRenamed("line_id", "seq"))
+    return R.running_stats_by_zip(records, chunk_rows=chunk_rows).drop("seq")
+
+
 # Continuing the ZIP report with a later delivery ------------------------------------------------
 
 def load_zip_report(spark: SparkSession, feed: DataFrame, report_dir: str, state_dir: str,
@@ -246,3 +267,20 @@ def running_stats_all_deliveries(earlier: DataFrame, later: DataFrame,
                                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The ZIP report over all deliveries together, in seq order."""
     return R.running_stats_by_zip(earlier.unionByName(later), chunk_rows=chunk_rows)
+
+
+def repeated_deliveries(feed: DataFrame) -> DataFrame:
+    """Rows whose record was delivered before: `seq`, `src_file`, where it came first (`first_seq`,
+    `first_file`) and `copy_no`, its place among the record's deliveries. Records are equal when all 21
+    fields are; null and '' count as equal.
+
+    Records are compared by two 64-bit hashes, so that no wide row is moved, and a record delivered very
+    often is numbered block by block."""
+    fields = [F.coalesce(F.col(c), F.lit("")) for c in RECORD_FIELDS]
+    keys = ["key1", "key2"]
+    rows = feed.select("seq", "src_file", F.xxhash64(*fields).alias("key1"), F.xxhash64(F.lit(7), *fields).alias("key2"))
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct("seq", "src_file")).alias("first"), F.count(F.lit(1)).alias("times"))
+    again = rows.join(firsts.where(F.col("times") > 1), keys)
+    return running_totals(again, keys).where(F.col("n") > 1).select(
+        "seq", "src_file", F.col("first.seq").alias("first_seq"), F.col("first.src_file").alias("first_file"),
+        F.col("n").alias("copy_no"))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from medianfold.functions import exprs as X
 from medianfold.operators import cleaning as C
-from medianfold.operators.group_stats import approx_group_stats, group_stats
-from medianfold.operators.positions import dense_positions
+from medianfold.operators.group_stats import approx_group_stats, group_stats, large_group_stats
+from medianfold.operators.positions import dense_positions, ordered_positions
 from medianfold.operators.running import DEFAULT_CHUNK_ROWS, running_stats
+from medianfold.operators.totals import running_totals
 
 
 def _median(med2: str = "med2", rounding: str = "half_even"):
@@ -74,22 +75,16 @@ def running_component(feed: DataFrame, which: str, chunk_rows: int = DEFAULT_CHU
     """One running figure of the ZIP report: 'count', 'sum' or 'median' (exact, unrounded)."""
     clean = C.clean_for_zip_report(feed)
     if which == "count":
-        return _running_window(clean).select("seq", "zip_code", "num_zip_trans")
+        return running_totals(clean, ["zip_code"]).select("seq", "zip_code", F.col("n").alias("num_zip_trans"))
     if which == "sum":
-        return _running_window(clean).select("seq", "zip_code", "total_zip_amt")
+        return running_totals(clean, ["zip_code"], amount="amount").select(
+            "seq", "zip_code", F.col("total").alias("total_zip_amt"))
     if which == "median":
         r = running_by_key(clean, ["zip_code"], chunk_rows)
         return r.select("seq", "zip_code", X.median_from_twice_cents("med2").alias("run_med"))
     raise ValueError(which)
 
 
-def _running_window(clean: DataFrame) -> DataFrame:
-    """Running count and total through the same ordered pass as the median (one shuffle, and hot
-    ZIPs are cut into chunks the same way)."""
-    r = running_by_key(clean, ["zip_code"])
-    return r.select("seq", "zip_code", F.col("n").alias("num_zip_trans"), F.col("total").alias("total_zip_amt"))
-
-
 def approx_running_median_by_zip(feed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """ZIP report whose median is one of the ZIP's own amounts: the lower middle value, whose rank
     is within half a place of the middle. It runs on the same chunked pass as the exact report."""
@@ -115,16 +110,11 @@ def zip_report_text(report: DataFrame) -> DataFrame:
     )
 
 
-def zip_report_lines(report: DataFrame) -> DataFrame:
-    """(pos, line): the ZIP report rendered as pipe-delimited text, pos in seq order."""
-    return dense_positions(zip_report_text(report), None, "seq", "pos").select("pos", "line")
-
-
 # Per-key final figures --------------------------------------------------------------------------
 
 def stats_by_zip(feed: DataFrame) -> DataFrame:
     """Final median, count and total per ZIP area: the last running figures of each ZIP."""
-    g = group_stats(C.clean_for_zip_report(feed), ["zip_code"])
+    g = large_group_stats(C.clean_for_zip_report(feed), ["zip_code"])
     return g.select("zip_code", _median().alias("median"), F.col("n").alias("num_zip_trans"),
                     F.col("total").alias("total_zip_amt"))
 
@@ -137,7 +127,7 @@ def approx_stats_by_zip(feed: DataFrame) -> DataFrame:
 
 def round_median_by_zip(feed: DataFrame) -> DataFrame:
     """Per ZIP: the exact median and both roundings of it."""
-    g = group_stats(C.clean_for_zip_report(feed), ["zip_code"])
+    g = large_group_stats(C.clean_for_zip_report(feed), ["zip_code"])
     m = X.median_from_twice_cents("med2")
     return g.select("zip_code", m.alias("median"), X.round_median(m, "half_even").alias("med_even"),
                     X.round_median(m, "half_up").alias("med_half_up"))
@@ -145,7 +135,7 @@ def round_median_by_zip(feed: DataFrame) -> DataFrame:
 
 def stats_by_recipient(feed: DataFrame) -> DataFrame:
     """Median, count and total per recipient over all clean rows, whatever their date or ZIP."""
-    g = group_stats(C.clean_contributions(feed), ["cmte_id"])
+    g = large_group_stats(C.clean_contributions(feed), ["cmte_id"])
     return g.select("cmte_id", _median().alias("median"), F.col("n").alias("num_trans"),
                     F.col("total").alias("total_amt"))
 
@@ -201,11 +191,11 @@ def approx_group_median(feed: DataFrame) -> DataFrame:
                     F.col("n").alias("num_trans"), F.col("total").alias("total_amt"))
 
 
-def sort_recipient_date(feed: DataFrame) -> DataFrame:
-    """Dense place of every date-report group, by recipient then date text."""
+def sort_recipient_date(feed: DataFrame, folder: str) -> DataFrame:
+    """Dense place of every date-report group, by recipient then date text. Writes the groups to `folder`."""
     clean = C.clean_for_date_report(feed)
     groups = clean.select("cmte_id", X.format_date("transaction_dt").alias("transaction_dt")).distinct()
-    return dense_positions(groups, "cmte_id", "transaction_dt", "pos", block=None)
+    return ordered_positions(groups, ["cmte_id", "transaction_dt"], folder)
 
 
 def date_report_text(report: DataFrame) -> DataFrame:
@@ -217,12 +207,6 @@ def date_report_text(report: DataFrame) -> DataFrame:
     )
 
 
-def date_report_lines(report: DataFrame) -> DataFrame:
-    """(pos, line): the date report rendered as pipe-delimited text in report order."""
-    return dense_positions(date_report_text(report), "cmte_id", "transaction_dt", "pos",
-                           block=None).select("pos", "line")
-
-
 def format_dates(feed: DataFrame) -> DataFrame:
     """(seq, date_text) for every row with a valid date."""
     d = X.parse_date("transaction_dt")
