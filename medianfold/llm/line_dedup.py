@@ -59,14 +59,16 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ra
 
 
 def page_lines(html: Column) -> Column:
-    """The visible text of a web page, one line per block of it."""
-    body = F.regexp_replace(html, r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->", " ")
-    broken = F.regexp_replace(body, r"(?i)\s*<(?:br|hr|/?(?:p|div|li|ul|ol|nav|h[1-6]|tr|table|article|section|header"
-                                    r"|footer|main|aside|blockquote|pre|body|html))\b[^>]*>\s*", "\n")
+    """The visible text of a web page, one trimmed line per block of it that has any."""
+    # Every pattern begins with a plain "<", so that the search skips all other characters quickly.
+    body = F.regexp_replace(html, r"(?is)<(?:(script|style|head)\b.*?</\1\s*>|!--.*?-->)", " ")
+    broken = F.regexp_replace(body, r"(?i)<(?:br|hr|/?(?:p|div|li|ul|ol|nav|h[1-6]|tr|table|article|section|header"
+                                    r"|footer|main|aside|blockquote|pre|body|html))\b[^>]*>", "\n")
     plain = F.regexp_replace(broken, "<[^>]*>", "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
         plain = F.replace(plain, F.lit(entity), F.lit(char))
-    return F.btrim(F.regexp_replace(plain, r"\n\s*\n", "\n"), F.lit(" \n"))
+    lines = F.transform(F.split(plain, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\x0b")))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def host_of(url: Column) -> Column:

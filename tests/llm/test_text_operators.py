@@ -171,7 +171,7 @@ def test_page_text(spark):
     html = "<html><head><title>t</title></head><body><nav>go</nav><p>a &amp; b<br>c</p><script>x<y</script></body></html>"
     row = spark.createDataFrame([(html, "HTTP://me@Ex.org:80/p?q")], "h string, u string").select(
         line_dedup.page_lines(F.col("h")), line_dedup.host_of(F.col("u"))).first()
-    assert tuple(row) == ("go\na & b\nc", "") or tuple(row) == ("go\na & b\nc", "ex.org")
+    assert tuple(row) == ("go\na & b\nc", "ex.org")
 
 
 def test_mix_reaches_its_targets(spark, nothing):
