@@ -197,10 +197,10 @@ def resume_running_stats_late(spark, folder):
 
 
 def upsert_date_report(spark, folder):
-    out = run_folder(spark, "upsert_date_report")
-    J.build_date_store(_feed(spark, folder), f"{out}/store")
-    J.upsert_date_store(spark, _late(spark, folder), f"{out}/store", f"{out}/changes")
-    return J.read_date_store(spark, f"{out}/store", f"{out}/changes")
+    store = run_folder(spark, "upsert_date_report")
+    J.merge_into_date_store(spark, _feed(spark, folder), store, load_no=0)
+    J.merge_into_date_store(spark, _late(spark, folder), store, load_no=1)
+    return J.read_date_store(spark, store, changes_of=1)
 
 
 def union_batches(spark, folder):

@@ -105,99 +105,61 @@ def load_zip_report(spark: SparkSession, feed: DataFrame, report_dir: str, state
     clean = C.clean_for_zip_report(feed)
     prior = spark.read.parquet(prior_state) if prior_state else None
     rows = R.zip_report(clean, chunk_rows=chunk_rows, prior=prior, ordered=False)
-    rows.withColumn("load", F.lit(load_no)).write.mode("append").partitionBy("load").parquet(report_dir)
+    # The state goes first: a load that failed can then be repeated without appending any row twice.
     value_histogram(clean, ["zip_code"], prior=prior).write.mode("overwrite").parquet(state_dir)
+    rows.withColumn("load", F.lit(load_no)).write.mode("append").partitionBy("load").parquet(report_dir)
     return spark.read.parquet(report_dir).where(F.col("load") == load_no).drop("load").orderBy("seq")
 
 
 # Merging a later delivery into the stored date report -------------------------------------------
 
-# Hash buckets of the stored date report. A merge rewrites the buckets holding touched groups, so
-# more buckets mean less rewritten data per merge and more files per store.
-DATE_BUCKETS = 32
-
-
-def _bucket(df: DataFrame, buckets: int = DATE_BUCKETS) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.hash("cmte_id", "transaction_dt"), F.lit(buckets)))
-
-
-def _groups_from_hist(hist: DataFrame) -> DataFrame:
-    """Exact figures per (cmte_id, transaction_dt) from a value histogram."""
-    return hist.groupBy("bucket", "cmte_id", "transaction_dt").agg(
+GROUP = ["cmte_id", "transaction_dt"]
+#: One row per group and load that touched it: the group's figures after that load, and how often each
+#: amount (in cents) occurred, from which a later load continues.
+DATE_STORE = ("cmte_id string, transaction_dt date, med2 bigint, n bigint, total decimal(38,2), "
+              "amounts array<struct<value:bigint,count:bigint>>, load int")
+
+
+def _latest(versions: DataFrame, *cols: str) -> DataFrame:
+    """The columns `cols` of every group's last version, with the first and last load that touched it."""
+    last = versions.groupBy(*GROUP).agg(F.max_by(F.struct(*cols), "load").alias("_last"),
+                                        F.min("load").alias("first_load"), F.max("load").alias("last_load"))
+    return last.select(*GROUP, "_last.*", "first_load", "last_load")
+
+
+def merge_into_date_store(spark: SparkSession, feed: DataFrame, store: str, load_no: int) -> None:
+    """Merge a delivery into the date report stored in the folder `store`; load 0 starts the store.
+
+    Only groups that the delivery touches are written, as a new version beside the earlier ones; nothing
+    stored is rewritten. A load builds on lower load numbers alone, so one that is repeated after a failure
+    writes the same versions again and changes no figure."""
+    amounts = value_histogram(C.clean_for_date_report(feed), GROUP)
+    if load_no > 0:
+        earlier = spark.read.schema(DATE_STORE).parquet(store).where(F.col("load") < load_no)
+        touched = _latest(earlier.join(amounts.select(*GROUP).distinct(), GROUP, "left_semi"), "amounts")
+        amounts = amounts.unionByName(touched.select(*GROUP, F.inline("amounts")))
+    counted = amounts.groupBy(*GROUP, "value").agg(F.sum("count").alias("count"))
+    groups = counted.groupBy(*GROUP).agg(
         (F.percentile(F.col("value"), F.lit(0.5), F.col("count")) * F.lit(2)).cast("bigint").alias("med2"),
-        F.sum("count").cast("bigint").alias("n"),
-        X.cents_to_amount(F.sum(F.col("value") * F.col("count"))).alias("total"),
-    )
+        F.sum("count").alias("n"), X.cents_to_amount(F.sum(F.col("value") * F.col("count"))).alias("total"),
+        F.collect_list(F.struct("value", "count")).alias("amounts"))
+    groups.withColumn("load", F.lit(load_no)).write.mode("append").partitionBy("load").parquet(store)
 
 
-def build_date_store(feed: DataFrame, store: str) -> None:
-    """Store the date report of `feed` with its per-group value histograms, partitioned into hash
-    buckets of (cmte_id, transaction_dt) so a later merge rewrites only the buckets it touches."""
-    clean = C.clean_for_date_report(feed)
-    hist = _bucket(value_histogram(clean, ["cmte_id", "transaction_dt"]))
-    _write_buckets(hist, f"{store}/hist")
-    _write_buckets(_groups_from_hist(feed.sparkSession.read.parquet(f"{store}/hist")), f"{store}/report")
-
-
-def _write_buckets(df: DataFrame, path: str, buckets: int = DATE_BUCKETS) -> None:
-    """Write `df` partitioned by bucket. Each bucket's groups are spread over
-    shuffle partitions / buckets tasks (at least one), so a large bucket is written in parallel
-    and no task holds a whole bucket; each task writes one file into the buckets it holds."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_bucket = max(1, partitions // buckets)
-    part = F.pmod(F.hash("cmte_id", "transaction_dt", F.lit(1)), F.lit(per_bucket))
-    (df.repartition(partitions, F.col("bucket"), part)
-       .write.mode("overwrite").partitionBy("bucket").parquet(path))
-
-
-def upsert_date_store(spark: SparkSession, late_feed: DataFrame, store: str, changes_dir: str) -> DataFrame:
-    """Merge a later delivery into the stored date report: groups it touches are updated, new
-    groups inserted, the rest kept. Only the hash buckets holding touched groups are rewritten
-    (dynamic partition overwrite). Writes and returns (cmte_id, transaction_dt, change) for the
-    touched groups."""
-    late_hist = _bucket(value_histogram(C.clean_for_date_report(late_feed), ["cmte_id", "transaction_dt"]))
-    old_hist = spark.read.parquet(f"{store}/hist")
-    old_groups = spark.read.parquet(f"{store}/report").select("cmte_id", "transaction_dt", F.lit(True).alias("_old"))
-    touched = late_hist.select("bucket", "cmte_id", "transaction_dt").distinct()
-    changes = touched.join(old_groups, ["cmte_id", "transaction_dt"], "left").select(
-        "cmte_id", "transaction_dt",
-        F.when(F.col("_old"), F.lit("updated")).otherwise(F.lit("inserted")).alias("change"),
-    )
-    changes.write.mode("overwrite").parquet(changes_dir)
-
-    hit = late_hist.select("bucket").distinct()
-    merged = (old_hist.join(hit, "bucket", "left_semi").unionByName(late_hist)
-              .groupBy("bucket", "cmte_id", "transaction_dt", "value")
-              .agg(F.sum("count").cast("bigint").alias("count")))
-    # The new bucket contents are written to the shared checkpoint folder before the store's
-    # buckets are replaced, so the overwrite never reads the files it replaces.
-    merged = merged.checkpoint(eager=True)
-    groups = _groups_from_hist(merged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _write_buckets(merged, f"{store}/hist")
-        _write_buckets(groups, f"{store}/report")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(changes_dir)
-
-
-def read_date_store(spark: SparkSession, store: str, changes_dir: str | None = None,
+def read_date_store(spark: SparkSession, store: str, changes_of: int | None = None,
                     rounding: str = "half_even") -> DataFrame:
-    """The stored date report in report order, with `change` when `changes_dir` is given."""
-    rep = spark.read.parquet(f"{store}/report")
-    out = rep.select(
+    """The stored date report in report order. With `changes_of`, the number of the last load, `change` tells
+    whether that load 'inserted' or 'updated' a group or left it 'unchanged'."""
+    groups = _latest(spark.read.schema(DATE_STORE).parquet(store), "med2", "n", "total")
+    cols = [
         "cmte_id", X.format_date("transaction_dt").alias("transaction_dt"),
         X.round_median(X.median_from_twice_cents("med2"), rounding).alias("median"),
         F.col("n").alias("num_trans"), F.col("total").alias("total_amt"),
-        F.col("transaction_dt").alias("_day"),
-    )
-    if changes_dir is not None:
-        ch = spark.read.parquet(changes_dir).withColumnRenamed("transaction_dt", "_day")
-        out = out.join(ch, ["cmte_id", "_day"], "left").withColumn(
-            "change", F.coalesce(F.col("change"), F.lit("unchanged")))
-    return out.drop("_day").orderBy("cmte_id", "transaction_dt")
+    ]
+    if changes_of is not None:
+        cols.append(F.when(F.col("last_load") < changes_of, "unchanged")
+                    .when(F.col("first_load") == changes_of, "inserted").otherwise("updated").alias("change"))
+    return groups.select(*cols).orderBy("cmte_id", "transaction_dt")
 
 
 # Raw lines --------------------------------------------------------------------------------------

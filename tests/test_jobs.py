@@ -84,33 +84,32 @@ def test_resumed_load_equals_one_pass(spark, data_dir):
 def test_upsert_equals_recomputation(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     main, late = read_feed(spark, folder), read_feed(spark, folder, "late_contributions")
-    out = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    J.build_date_store(main, f"{out}/store")
-    J.upsert_date_store(spark, late, f"{out}/store", f"{out}/changes")
-    merged = J.read_date_store(spark, f"{out}/store", f"{out}/changes")
-    again = R.stats_by_recipient_date(main.unionByName(late))
-    assert merged.drop("change").collect() == again.collect()
-    kinds = {r["change"] for r in merged.collect()}
-    assert kinds <= {"inserted", "updated", "unchanged"} and "unchanged" in kinds
-    before = {(r["cmte_id"], r["transaction_dt"]) for r in R.stats_by_recipient_date(main).collect()}
-    for r in merged.where(F.col("change") == "inserted").collect():
-        assert (r["cmte_id"], r["transaction_dt"]) not in before
-
-
-def test_upsert_with_buckets_written_by_several_tasks(spark, data_dir):
-    # 96 shuffle partitions over 32 buckets: each bucket is written by three tasks.
-    folder = f"{data_dir}/sf0.001"
-    main, late = read_feed(spark, folder), read_feed(spark, folder, "late_contributions")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "96")
-    try:
-        out = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-        J.build_date_store(main, f"{out}/store")
-        J.upsert_date_store(spark, late, f"{out}/store", f"{out}/changes")
-        merged = J.read_date_store(spark, f"{out}/store").collect()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    assert merged == R.stats_by_recipient_date(main.unionByName(late)).collect()
+    store = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    J.merge_into_date_store(spark, main, store, 0)
+    J.merge_into_date_store(spark, late, store, 1)
+    merged = J.read_date_store(spark, store, changes_of=1).collect()
+    again = R.stats_by_recipient_date(main.unionByName(late)).collect()
+    assert [tuple(r)[:-1] for r in merged] == [tuple(r) for r in again]
+
+    def groups(rows):
+        return {(r["cmte_id"], r["transaction_dt"]) for r in rows}
+
+    before, new = groups(R.stats_by_recipient_date(main).collect()), groups(R.stats_by_recipient_date(late).collect())
+    kinds = {k: groups(r for r in merged if r["change"] == k) for k in ("inserted", "updated", "unchanged")}
+    assert kinds == {"inserted": new - before, "updated": new & before, "unchanged": before - new}
+    # The second load wrote the groups it touched and no others.
+    assert spark.read.parquet(store).where("load = 1").count() == len(new)
+    # The same load once more, as after a failure, changes nothing.
+    J.merge_into_date_store(spark, late, store, 1)
+    assert J.read_date_store(spark, store, changes_of=1).collect() == merged
+
+
+def test_upsert_into_an_empty_store(spark):
+    store = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    J.merge_into_date_store(spark, text_feed(spark).limit(0), store, 0)
+    J.merge_into_date_store(spark, text_feed(spark), store, 1)
+    rows = J.read_date_store(spark, store, changes_of=1).collect()
+    assert len(rows) == 5 and {r["change"] for r in rows} == {"inserted"}
 
 
 def test_job_from_raw_text_files(spark):
