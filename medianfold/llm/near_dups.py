@@ -6,11 +6,11 @@
 2. Documents with equal sets form a class; from here on a class is one row, so a document copied a
    million times costs no more than one.
 3. The signature is cut into bands. Classes that agree in a band share a bucket, and every member of a
-   bucket is compared with one hub of it, never with all others: candidates grow with the members.
-   Hubs differ from band to band.
+   bucket is compared with two hubs of it, never with all others: candidates grow with the members.
+   One hub is the member most like those it was compared with so far, as the original of many altered
+   copies is; the other is drawn anew for each band and round.
 4. Candidates are confirmed on their full sets. Linked documents form components. Buckets that still
-   join different components get another round, with the member that has most links as the hub, until
-   a round finds no link.
+   join different components get another round, until a round finds no link.
 
 A document with fewer words than a shingle is one shingle, the whole sequence; one without words has
 none and is linked with nothing. Only A-Z are lower-cased. Shingles are compared by 64-bit hashes. Ids
@@ -21,6 +21,7 @@ id. At similarity 0.8 two documents share a bucket with probability 0.99998.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -140,52 +141,60 @@ def _join_classes(firsts: DataFrame, texts: DataFrame, sets, similarity: float)
     members = materialised(spread.join(shared, "bucket", "left_semi"))
     involved = members.select("id").distinct()
     full = materialised(sets(texts.join(involved, "id", "left_semi")))
-    labels = materialised(involved.select("id", F.col("id").alias("component"), F.lit(0).alias("links")))
+    labels = materialised(involved.select("id", F.col("id").alias("component"), F.lit(0.0).alias("likeness"),
+                                          F.lit(0).cast("bigint").alias("tests")))
     tested = None
-    while True:
-        pairs = materialised(_candidates(members, labels, tested, similarity))
-        links = materialised(_confirmed(pairs, full, similarity))
-        if links.isEmpty():
+    for turn in count():
+        pairs = _candidates(members, labels, tested, similarity, turn)
+        compared = materialised(_compared(materialised(pairs), full, similarity))
+        if compared.where("linked").isEmpty():
             return labels.select("id", "component")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        labels = materialised(_relabelled(labels, links))
+        tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
+        labels = materialised(_relabelled(labels, compared))
 
 
-def _candidates(members: DataFrame, labels: DataFrame, tested: DataFrame | None, similarity: float) -> DataFrame:
-    """Each bucket's members beside its hub, where they are in different components, their sizes
+def _candidates(members: DataFrame, labels: DataFrame, tested: DataFrame | None, similarity: float,
+                turn: int) -> DataFrame:
+    """Each bucket's members beside its hubs, where they are in different components, their sizes
     allow a link and the pair is new."""
     known = members.join(labels, "id")
-    turn = F.xxhash64("bucket", "id")
-    hubs = (known.groupBy("bucket").agg(F.max(F.struct("links", turn.alias("turn"), "id", "n", "component")).alias("hub"),
-                                        F.min("component").alias("low"), F.max("component").alias("high"))
-            .where(F.col("low") != F.col("high")).select("bucket", "hub"))
+    drawn = F.xxhash64(F.lit(turn), "bucket", "id").alias("drawn")
+    # Two more tests than there were, so that a member with few of them doesn't pass for the most alike.
+    central = (F.col("likeness") / (F.col("tests") + 2)).alias("central")
+    hubs = (known.groupBy("bucket").agg(
+        F.array(*(F.max(F.struct(first, drawn, "id", "n", "component")) for first in (central, F.lit(0.0).alias("central"))))
+        .alias("hubs"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where(F.col("low") != F.col("high")).select("bucket", F.explode(F.array_distinct("hubs")).alias("hub")))
     small, large = F.least("n", "hub.n"), F.greatest("n", "hub.n")
     pairs = (known.join(hubs, "bucket").where((F.col("component") != F.col("hub.component")) & (small >= similarity * large))
              .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct())
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
-def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets are similar enough. Compared in whole percent, so that a pair right
-    at the limit counts."""
+def _compared(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+    """The pairs with the `likeness` of their full sets and whether they are `linked`. Compared in whole
+    percent, so that a pair right at the limit counts."""
     left = full.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = full.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
     either = F.size("sa") + F.size("sb") - F.col("both")
     return (pairs.join(left, "a").join(right, "b").withColumn("both", both)
-            .where(100 * F.col("both") >= round(100 * similarity) * either).select("a", "b"))
+            .select("a", "b", (F.col("both") / either).alias("likeness"),
+                    (100 * F.col("both") >= round(100 * similarity) * either).alias("linked")))
 
 
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Join the components that the new links connect and count each document's links."""
+def _relabelled(labels: DataFrame, compared: DataFrame) -> DataFrame:
+    """Join the components that the new links connect and add each document's new comparisons."""
     of = labels.select("id", "component")
-    crossing = (links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b")
+    crossing = (compared.where("linked").join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b")
                 .select(F.col("ca").alias("a"), F.col("cb").alias("b")))
     merged = connected_components(crossing).toDF("component", "into")
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("more"))
+    ends = compared.select(F.explode(F.array("a", "b")).alias("id"), F.col("likeness").alias("new")).groupBy("id").agg(
+        F.sum("new").alias("new"), F.count(F.lit(1)).alias("more"))
     return (labels.join(merged, "component", "left").join(ends, "id", "left")
             .select("id", F.coalesce("into", "component").alias("component"),
-                    (F.col("links") + F.coalesce("more", F.lit(0))).cast("int").alias("links")))
+                    (F.col("likeness") + F.coalesce("new", F.lit(0.0))).alias("likeness"),
+                    (F.col("tests") + F.coalesce("more", F.lit(0))).alias("tests")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,

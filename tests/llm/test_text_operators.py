@@ -154,6 +154,21 @@ def test_near_duplicates(docs, texts, nothing, size):
     assert near_dups.near_duplicates(nothing).count() == 0
 
 
+def test_copies_alike_only_through_their_original_are_one_group(spark):
+    # Made-up texts: copies with 3 of 200 words changed, and some with 11, which only the original is like.
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        words = list(original)
+        for k in rng.sample(range(200), rng.choice([3, 3, 3, 11])):
+            words[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(words), None, "x"))
+    rows.append((600, " ".join(original), None, "x"))
+    got = near_dups.near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle_words=2)
+    assert got.select("component_id").distinct().count() == 1
+
+
 def test_boilerplate_lines_go_on_their_own_site_only(spark, nothing):
     # Made-up pages: "menu" is on every page of site a and on one page of b.
     pages = [(i, f"menu\nstory {i}\n\nmenu ", "a", "x") for i in range(8)] + [(8, None, "a", "x")]
