@@ -8,7 +8,7 @@
 3. The signature is cut into bands. Classes that agree in a band share a bucket, and every member of a
    bucket is compared with two hubs of it, never with all others: candidates grow with the members.
    One hub is the member most like those it was compared with so far, as the original of many altered
-   copies is; the other is drawn anew for each band and round.
+   copies is; the other is drawn anew in each round.
 4. Candidates are confirmed on their full sets. Linked documents form components. Buckets that still
    join different components get another round, until a round finds no link.
 
@@ -158,9 +158,9 @@ def _candidates(members: DataFrame, labels: DataFrame, tested: DataFrame | None,
     """Each bucket's members beside its hubs, where they are in different components, their sizes
     allow a link and the pair is new."""
     known = members.join(labels, "id")
-    drawn = F.xxhash64(F.lit(turn), "bucket", "id").alias("drawn")
-    # Two more tests than there were, so that a member with few of them doesn't pass for the most alike.
-    central = (F.col("likeness") / (F.col("tests") + 2)).alias("central")
+    # Drawn alike in all buckets: those of one group mostly share a hub, so most of their pairs are the same.
+    drawn = F.xxhash64(F.lit(turn), "id").alias("drawn")
+    central = (F.col("likeness") / F.greatest("tests", F.lit(1))).alias("central")
     hubs = (known.groupBy("bucket").agg(
         F.array(*(F.max(F.struct(first, drawn, "id", "n", "component")) for first in (central, F.lit(0.0).alias("central"))))
         .alias("hubs"), F.min("component").alias("low"), F.max("component").alias("high"))
