@@ -221,10 +221,11 @@ def test_mix_reaches_its_targets(spark, nothing):
 def test_toxicity_on_held_out_documents(spark, data_dir, nothing):
     folder = os.path.join(data_dir, "sf0.1")
     rows = queries.toxicity_scores(spark, folder).where("held_out").join(
-        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
-    clean = [r for r in rows if r.toxic == 0]
-    assert sum(r.predicted for r in clean) <= 0.02 * len(clean)
-    # About half of the stored toxic labels have a text that shows it.
-    assert sum(r.predicted for r in rows if r.toxic == 1) >= 0.4 * sum(r.toxic == 1 for r in rows)
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").join(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
+    for lang in ("de", "en", "es", "fr"):
+        clean, toxic = ([r.predicted for r in rows if (r.lang, r.toxic) == (lang, y)] for y in (0, 1))
+        assert sum(clean) <= 0.02 * len(clean), lang
+        assert sum(toxic) >= 0.75 * len(toxic) > 0, lang
     unlabelled = toxicity.fit_toxicity(nothing, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.drop_toxic(nothing, unlabelled).columns == nothing.columns
