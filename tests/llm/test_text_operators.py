@@ -182,6 +182,25 @@ def test_boilerplate_lines_go_on_their_own_site_only(spark, nothing):
     assert line_dedup.drop_boilerplate(nothing, "source").count() == 0
 
 
+def test_lines_of_a_much_copied_text_stay(spark):
+    # Made-up pages: a third are exact or near copies of one text, and every page has the same menu.
+    copied = [f"line {k} of the text that others copy, word for word" for k in range(20)]
+    pages = []
+    for i in range(300):
+        lines = [f"tale {i} goes on like no other, part {k}" for k in range(5)]
+        if i % 3 == 0:
+            lines = list(copied)
+            if i % 2:
+                lines[i % 20] = f"line changed by copy {i}"
+        pages.append((i, "\n".join(["menu", *lines]), "a", "x"))
+    frame = spark.createDataFrame(pages, SCHEMA)
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame, "source").collect()}
+    assert got == {i: text.removeprefix("menu\n") for i, text, *_ in pages}
+    few = [(i, "\n".join(copied) if i < 4 else f"tale {i}", "a", "x") for i in range(30)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(few, SCHEMA), "source").collect()
+    assert {r.doc_id: r.text for r in got} == {i: text for i, text, *_ in few}
+
+
 def test_page_text(spark):
     html = "<html><head><title>t</title></head><body><nav>go</nav><p>a &amp; b<br>c</p><script>x<y</script></body></html>"
     row = spark.createDataFrame([(html, "HTTP://me@Ex.org:80/p?q")], "h string, u string").select(
