@@ -75,6 +75,17 @@ def count_repeated_words(words: Column, window: int = 3) -> Column:
     return bind(bind(words, lambda w: windows_of(w, window)), lambda hashes: bind(places(hashes), covered)).cast("bigint")
 
 
+def count_varied_words(words: Column, block: int = 1000) -> Column:
+    """The different words of each block of `block` words, added up over the whole text. Their share of
+    all words doesn't fall with the text's length, as that of the whole text's different words does."""
+    def varied(w: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor(F.size(w) / block).cast("int"))
+        return F.aggregate(starts, F.lit(0), lambda total, i: total + F.size(
+            F.array_distinct(F.slice(w, i * block + 1, F.lit(block)))))
+
+    return bind(words, varied).cast("bigint")
+
+
 def default_rules() -> list[Rule]:
     """Junk shows as symbols glued to words, shouting, few different words, or words no language
     has. None of these depends on the language."""
@@ -83,7 +94,7 @@ def default_rules() -> list[Rule]:
     return [
         Rule("symbols", F.col("n_symbols") > 0.1 * n),
         Rule("shouting", F.char_length(text) - F.char_length(F.replace(text, F.lit("!"), F.lit(""))) > 0.2 * n),
-        Rule("few_words", F.size(F.array_distinct(words)) < 0.2 * n),
+        Rule("few_words", count_varied_words(words) < 0.2 * n),
         Rule("word_length", (length < 2) | (length > 20)),
     ]
 

@@ -113,6 +113,16 @@ def test_quality_counts(docs, texts, nothing):
     assert quality.judge_quality(nothing).count() == 0
 
 
+def test_long_texts_are_not_poor_for_their_length(spark):
+    # Made-up texts: a book's length of words from one vocabulary, and one passage over and over.
+    rng = random.Random(3)
+    words = [f"word{i}" for i in range(8000)]
+    rows = [(0, " ".join(rng.choices(words, k=100_000)), None, "x"), (1, " ".join(words[:60] * 100), None, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("words", F.split("text", " ")).withColumn("n_words", F.size("words"))
+    few = next(r.rejects for r in quality.default_rules() if r.name == "few_words")
+    assert {r.doc_id: r.few for r in docs.select("doc_id", few.alias("few")).collect()} == {0: False, 1: True}
+
+
 def test_rule_order_never_changes_the_verdict(docs):
     rules = quality.default_rules()
     verdict = lambda order: {r.doc_id: r.kept for r in quality.judge_quality(docs, rules=order).collect()}
