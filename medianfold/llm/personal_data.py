@@ -89,12 +89,6 @@ _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + "|[0-9])"
 INVISIBLE = "­​‌‍⁠﻿"
 DASHES = "‐‑‒–—−"
 
-#: Quick test whether any rule below can apply.
-DISGUISE = re.compile(
-    rf"[{INVISIBLE}{DASHES}  Ͱ-ϿЀ-ԯ！-～\U0001d400-\U0001d7ff①-⓿﹫﹒]"
-    r"|[(\[{<]\s?(?:at|dot|@|\.)\s?[)\]}>]|\s(?:dot|punkt|punto|point)\s"
-    rf"|\b(?:{'|'.join(DIGIT_WORDS)})[ -]{_DIGIT}\b", re.IGNORECASE)
-
 
 def _plain_character(m: re.Match) -> str:
     c = m[0]
@@ -112,6 +106,22 @@ def _digit_run(m: re.Match) -> str:
     return "".join("+" if p == "plus" else DIGIT_WORDS.get(p, p) for p in parts)
 
 
+#: Words that an ordinary "at" follows, as in "look at example.com".
+BEFORE_AT = frozenset(
+    "a again all and are available back be been book buy check contact download email find found free go had has have "
+    "her here him hosted is it join live located look looked looking looks mail me more now off online or order out "
+    "page read register see shop sign site so sold start store that them there these this today up us visit was "
+    "website were work worked working works you".split())
+
+
+def _bare_at(m: re.Match) -> str:
+    """An @, unless a plain domain follows and the word before is one that an ordinary "at" follows."""
+    start = m.start()
+    while start and LOCAL.match(m.string, start - 1):
+        start -= 1
+    return m[0] if m["plain"] and m.string[start:m.start()].lower() in BEFORE_AT else "@"
+
+
 _WORD_DOT = r"\s{1,3}(?:dot|punkt|punto|point)\s{1,3}"
 #: The transducers, applied in this order: a pattern and what each of its matches turns into.
 RULES = (
@@ -119,9 +129,10 @@ RULES = (
     (re.compile(rf"(?:\bplus[ -]?)?\b{_DIGIT}(?:[ .-]{{0,2}}\b{_DIGIT}\b){{3,}}", re.IGNORECASE), _digit_run),
     (re.compile(r"\s{0,3}[(\[{<]\s?(?:at|@)\s?[)\]}>]\s{0,3}", re.IGNORECASE), lambda m: "@"),
     (re.compile(r"\s{0,3}[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s{0,3}", re.IGNORECASE), lambda m: "."),
-    # A bare "at" is an ordinary word unless a spelled-out or real domain follows it.
-    (re.compile(rf"(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]+(?:{_WORD_DOT}[A-Za-z0-9-]+)+)", re.IGNORECASE),
-     lambda m: "@"),
+    # A bare "at" is an ordinary word unless a spelled-out or real domain follows it. The last part of a real
+    # one is in one case, unlike a sentence that begins right after a full stop.
+    (re.compile(rf"(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]+(?:(?:{_WORD_DOT}|\.)[A-Za-z0-9-]+)*?"
+                rf"(?:{_WORD_DOT}[A-Za-z0-9-]+|(?P<plain>\.(?-i:[a-z]{{2,}}|[A-Z]{{2,}})\b)))", re.IGNORECASE), _bare_at),
     (re.compile(rf"(?<=[A-Za-z0-9]){_WORD_DOT}(?=[A-Za-z0-9])", re.IGNORECASE), lambda m: "."),
 )
 
@@ -167,8 +178,6 @@ class Normalised:
 
 def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Identifiers that only the normalised text shows, as source positions."""
-    if not DISGUISE.search(text):
-        return {}
     copy = Normalised(text)
     if not copy.layers:
         return {}

@@ -69,6 +69,12 @@ def test_plain_personal_data_matches_simple_patterns():
     ("card 4111 1111 1111 1111!", "card", "4111 1111 1111 1111"),
     ("host 10 dot 0 dot 0 dot 1", "ip", "10 dot 0 dot 0 dot 1"),
     ("we met at home. the dot is red", "email", None),
+    ("ask jane at example.com", "email", "jane at example.com"),
+    ("ask jane at example (dot) com", "email", "jane at example (dot) com"),
+    ("look at example.com or find us at example.org", "email", None),
+    ("we met at home.Then we left", "email", None),
+    ("call +four.one.five.five.five.one.two.three", "phone", "+four.one.five.five.five.one.two.three"),
+    ("call +four  one  five  five  five  one  two  three", "phone", "+four  one  five  five  five  one  two  three"),
 ])
 def test_disguised_personal_data_maps_back(text, kind, expected):
     plain = personal_data.find_plain(text)
