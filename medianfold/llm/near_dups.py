@@ -11,6 +11,9 @@
    copies is; the other is drawn anew for each band and round.
 4. Candidates are confirmed on their full sets. Linked documents form components. Buckets that still
    join different components get another round, until a round finds no link.
+5. Members of buckets that hold several components even then are joined on their rarest shingles. Two
+   sets as similar as asked must share one of them, so a template that many documents have in common
+   hides no pair. These pairs are confirmed like the others.
 
 A document with fewer words than a shingle is one shingle, the whole sequence; one without words has
 none and is linked with nothing. Only A-Z are lower-cased. Shingles are compared by 64-bit hashes. Ids
@@ -148,9 +151,48 @@ def _join_classes(firsts: DataFrame, texts: DataFrame, sets, similarity: float)
         pairs = _candidates(members, labels, tested, similarity, turn)
         compared = materialised(_compared(materialised(pairs), full, similarity))
         if compared.where("linked").isEmpty():
-            return labels.select("id", "component")
+            break
         tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
         labels = materialised(_relabelled(labels, compared))
+    compared = materialised(_compared(materialised(_sharing_rare(members, labels, full, similarity)), full, similarity))
+    return _relabelled(labels, compared).select("id", "component")
+
+
+def _sharing_rare(members: DataFrame, labels: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different components that can be similar enough, among the members of buckets that
+    hold several components.
+
+    Each set is put in order, shingles that few sets have first. Sets that share `least` shingles share
+    one before the last `least - 1` of either, and the first one they share tells how many more can
+    follow. The smaller set of a pair needs fewer of its shingles looked at than the larger one."""
+    percent = round(100 * similarity)
+    known = members.join(labels.select("id", "component"), "id")
+    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        F.col("low") != F.col("high"))
+    left = materialised(known.join(mixed, "bucket", "left_semi").select("id", "n", "component").distinct())
+    spread = full.join(left, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    # A shingle that only one set has takes its place in the order, but joins nothing.
+    held = materialised(spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")))
+    ordered = spread.join(held, "shingle").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("ordered"))
+
+    def least(share: float, of: int) -> Column:
+        return F.ceil(share * F.col("n") / of)
+
+    places = materialised(
+        left.join(ordered, "id")
+        .select("id", "n", "component", (F.col("n") - least(2 * percent, 100 + percent) + 1).alias("short"),
+                F.posexplode(F.slice("ordered", F.lit(1), (F.col("n") - least(percent, 100) + 1).cast("int"))).alias("at", "one"))
+        .where(F.col("one.held") > 1)
+        .select(F.col("one.shingle").alias("shingle"), "id", "n", "component", "at", (F.col("at") < F.col("short")).alias("early")))
+    small = places.where("early").select("shingle", *(F.col(c).alias(f"small_{c}") for c in ("id", "n", "component", "at")))
+    both = F.least(F.col("n") - F.col("at"), F.col("small_n") - F.col("small_at"))
+    return (places.join(small, "shingle")
+            .where((F.col("component") != F.col("small_component")) & (100 * F.col("small_n") >= percent * F.col("n"))
+                   & (F.struct("small_n", "small_id") < F.struct("n", "id")))
+            .groupBy("id", "small_id", "n", "small_n").agg(F.min("at").alias("at"), F.min("small_at").alias("small_at"))
+            .where((100 + percent) * both >= percent * (F.col("n") + F.col("small_n")))
+            .select(F.greatest("id", "small_id").alias("a"), F.least("id", "small_id").alias("b")))
 
 
 def _candidates(members: DataFrame, labels: DataFrame, tested: DataFrame | None, similarity: float,

@@ -185,6 +185,20 @@ def test_copies_alike_only_through_their_original_are_one_group(spark):
     assert got.select("component_id").distinct().count() == 1
 
 
+def test_a_shared_template_hides_no_pair(spark, monkeypatch):
+    # Made-up texts: all share 174 of 200 words, a similarity of 0.77; each pair shares 7 more, 0.83.
+    template = [f"w{i}" for i in range(174)]
+    rows = []
+    for i in range(200):
+        words = template + [f"pair{i // 2}x{k}" for k in range(7)] + [f"own{i}x{k}" for k in range(19)]
+        rows.append((i, " ".join(words), None, "x"))
+    # Without any pair from the hubs, the rarest shingles alone must find all.
+    hubs = near_dups._candidates
+    monkeypatch.setattr(near_dups, "_candidates", lambda *given: hubs(*given).limit(0))
+    got = near_dups.near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(200)}
+
+
 def test_boilerplate_lines_go_on_their_own_site_only(spark, nothing):
     # Made-up pages: "menu" is on every page of site a and on one page of b.
     pages = [(i, f"menu\nstory {i}\n\nmenu ", "a", "x") for i in range(8)] + [(8, None, "a", "x")]
