@@ -9,10 +9,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medianfold.llm import byte_bpe, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, toxicity
+from medianfold.llm import byte_bpe, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, token_files, toxicity
 from medianfold.llm.text import stored
+from medianfold.session import run_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +29,13 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
+@cache
+def read_tokenizer(folder: str | None = None) -> str:
+    """The definition of the tokenizer for stored token ids, from `folder` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        return file.read()
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fifth of the documents, by the checksum of the id, from which no label is learned."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
@@ -91,3 +101,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words outside passages that occur elsewhere, as counts and a digest."""
     left = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of every document to files and reads them back: where each starts, how many it has and
+    their checksum."""
+    out = run_folder(spark, "tokens")
+    token_files.write_tokens(_table(spark, folder, "documents"), out, read_tokenizer(), END_OF_DOCUMENT)
+    return token_files.with_checksums(token_files.read_tokens(spark, out)).select("doc_id", "start", "n_tokens", "ids_crc32")
