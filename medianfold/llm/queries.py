@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medianfold.llm import byte_bpe, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, token_files, toxicity
+from medianfold.llm import byte_bpe, divergence, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, token_files, toxicity
 from medianfold.llm.text import stored
 from medianfold.session import run_folder
 
@@ -109,3 +109,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "tokens")
     token_files.write_tokens(_table(spark, folder, "documents"), out, read_tokenizer(), END_OF_DOCUMENT)
     return token_files.with_checksums(token_files.read_tokens(spark, out)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of a language are from each other in their words, and each source's own words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
