@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medianfold.llm import byte_bpe, divergence, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, token_files, toxicity
+from medianfold.llm import byte_bpe, divergence, embedding_dups, line_dedup, mixing, near_dups, personal_data, quality, repeated_passages, token_files, toxicity, whitening
 from medianfold.llm.text import stored
 from medianfold.session import run_folder
 
@@ -114,3 +114,12 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of a language are from each other in their words, and each source's own words."""
     return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, scaled to unit variance. `deviation` is null where it
+    exceeds 64 bits; `deviation_sum` always holds it."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"))
+    return white.withColumnRenamed("deviation", "deviation_sum").select(
+        "vec_id", "component", "n", F.col("deviation_sum").try_cast("bigint").alias("deviation"), "whitened", "explained",
+        "identity_error", "deviation_sum")
