@@ -53,9 +53,11 @@ def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts[1:] &= ~inside[:-1]
     firsts = bounds[:-1][np.diff(bounds) > 0]
     starts[firsts] = inside[firsts]
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:] | starts[1:]
     at = np.flatnonzero(starts)
-    kept = np.cumsum(inside)
-    offsets = np.append(kept[at] - 1, kept[-1] if len(kept) else 0).astype(np.int32)
+    offsets = np.zeros(len(at) + 1, np.int32)
+    np.cumsum(np.flatnonzero(stops) - at + 1, out=offsets[1:])
     terms = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(chars[inside]))
     return terms, np.searchsorted(bounds, at, side="right") - 1
 
@@ -67,6 +69,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(terms):
             continue
         coded = terms.dictionary_encode()
+        del terms
         code, n = coded.indices.to_numpy(), len(coded.dictionary)
         first, group_of = _groups(batch)
         # Sorted by document and term, equal pairs stand together: one run is one document's occurrences.
