@@ -13,7 +13,7 @@ order, and encodes each text once. A row holds the document's id, the number of
 
 Null and empty texts hold only the end token. Ids are ordered with nulls first and rows of equal id by the
 hash of their text; each row is written. An empty table gives an empty folder of tokens. Other columns don't
-matter, whatever their names. Texts of any length are encoded whole, in blocks cut between words.
+matter, whatever their names. Texts of any length are encoded whole, in blocks cut after words.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,44 +34,64 @@ from tokenizers import Tokenizer
 
 from medianfold.llm.text import text_of
 
-#: Texts are encoded in blocks of about so many characters.
-BLOCK_CHARS = 1 << 17
+#: Texts are cut into words in blocks of about so many characters.
+BLOCK_CHARS = 1 << 20
+LONG_WORD = 64
+KNOWN_WORDS = 300_000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 128 << 10
-#: A place where byte-level splitting always starts a new piece: a space between two word characters.
-GAP = re.compile(r"(?<=\w) (?=\w)")
+#: White space as the tokenizer sees it: unlike Python's, without the four separators of ASCII.
+SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+#: Byte-level splitting never joins a character to white space after it, nor a letter to another sign after it, so
+#: texts can be cut there and encoded word by word.
+WORD = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+")
+WORD_END = re.compile(f"(?<={OTHER})(?={SPACE})")
+LETTERS_END = regex.compile(r"\P{L}*\p{L}+|\P{L}+")
 
 
 def blocks_of(text: str, size: int) -> Iterator[str]:
-    """The text in blocks of at least `size` characters whose token ids, joined, are those of the text."""
+    """The text in blocks of at least `size` characters, cut after words."""
     at = 0
-    while gap := GAP.search(text, at + size):
-        yield text[at:gap.start()]
-        at = gap.start()
+    while end := WORD_END.search(text, at + size):
+        yield text[at:end.start()]
+        at = end.start()
     yield text[at:]
 
 
-def encode_texts(tokenizer: Tokenizer, texts: list[str], end_id: int, block: int = BLOCK_CHARS) -> list[np.ndarray]:
+class WordEncoder:
+    """Encodes texts with a tokenizer, each different word once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.code: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.code.update(zip(words, range(len(self.code), len(self.code) + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in found])])
+
+    def encode(self, text: str) -> np.ndarray:
+        words = WORD.findall(text)
+        if max(map(len, words), default=0) > LONG_WORD:  # such as scripts without spaces
+            words = [part for word in words for part in (LETTERS_END.findall(word) if len(word) > LONG_WORD else [word])]
+        if len(self.code) > KNOWN_WORDS:
+            self.forget()
+        if new := [w for w in dict.fromkeys(words) if w not in self.code]:
+            self._learn(new)
+        which = np.fromiter(map(self.code.__getitem__, words), np.int64, len(words))
+        first, size = self.ends[which], self.ends[which + 1] - self.ends[which]
+        return self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
+def encode_texts(encoder: WordEncoder, texts: list[str], end_id: int, block: int = BLOCK_CHARS) -> list[np.ndarray]:
     """Each text's ids with the end token."""
-    parts: list[list[np.ndarray]] = [[] for _ in texts]
-    waiting: list[tuple[int, str]] = []
-
-    def encode() -> None:
-        done = tokenizer.encode_batch_fast([piece for _, piece in waiting], add_special_tokens=False)
-        for (number, _), encoding in zip(waiting, done):
-            parts[number].append(np.array(encoding.ids, np.int32))
-        waiting.clear()
-
-    chars = 0
-    for number, text in enumerate(texts):
-        for piece in blocks_of(text, block):
-            waiting.append((number, piece))
-            chars += len(piece)
-            if chars >= block:
-                encode()
-                chars = 0
-    encode()
-    return [np.concatenate([*ids, np.array([end_id], np.int32)]) for ids in parts]
+    end = np.array([end_id], np.int32)
+    return [np.concatenate([*(encoder.encode(part) for part in blocks_of(text, block)), end]) for text in texts]
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id",
@@ -84,11 +105,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_str(shipped.value)
         tokenizer.encode_special_tokens = True
+        encoder = WordEncoder(tokenizer)
         part, first = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                ids = encode_texts(tokenizer, batch.column("text").to_pylist(), end_id)
+                ids = encode_texts(encoder, batch.column("text").to_pylist(), end_id)
                 sizes = [len(i) for i in ids]
                 starts = list(accumulate(sizes, initial=first))
                 first = starts.pop()

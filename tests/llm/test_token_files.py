@@ -28,11 +28,15 @@ def tokenizer():
     return t
 
 
-def test_blocks_give_the_ids_of_the_whole_text(tokenizer):
+def test_words_give_the_ids_of_the_whole_text(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "LONG_WORD", 6)
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 500)
     rng = random.Random(2)
-    for _ in range(300):
-        text = "".join(rng.choices(["a", "été", "'re", "'s", " ", "  ", "\n", "9", "東", ".", "_", " "], k=60))
-        got = token_files.encode_texts(tokenizer, [text], 2, block=rng.choice([1, 5, 20]))[0]
+    signs = ["a", "été", "'re", "'s", "'", " ", "  ", "\n", "9", "²", "東", ".", "_", "\xa0", "\x85", "\x1c", "\u3000", "\u0301", "\u200b", "Ⅷ"]
+    encoder = token_files.WordEncoder(tokenizer)
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=40))
+        got = token_files.encode_texts(encoder, [text], 2, block=rng.choice([1, 5, 20]))[0]
         assert got.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
