@@ -13,20 +13,19 @@ order, and encodes each text once. A row holds the document's id, the number of
 
 Null and empty texts hold only the end token. Ids are ordered with nulls first and rows of equal id by the
 hash of their text; each row is written. An empty table gives an empty folder of tokens. Other columns don't
-matter, whatever their names. Texts of any length are encoded whole, in blocks cut after words.
+matter, whatever their names. Texts of any length are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,28 +33,33 @@ from tokenizers import Tokenizer
 
 from medianfold.llm.text import text_of
 
-#: Texts are cut into words in blocks of about so many characters.
-BLOCK_CHARS = 1 << 20
-LONG_WORD = 64
-KNOWN_WORDS = 300_000
+#: Words looked up at a time, and words and ids that a Python process remembers.
+BLOCK_WORDS = 1 << 19
+KNOWN_WORDS, KNOWN_IDS = 500_000, 4_000_000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 128 << 10
-#: White space as the tokenizer sees it: unlike Python's, without the four separators of ASCII.
-SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: Byte-level splitting never joins a character to white space after it, nor a letter to another sign after it, so
-#: texts can be cut there and encoded word by word.
-WORD = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+")
-WORD_END = re.compile(f"(?<={OTHER})(?={SPACE})")
-LETTERS_END = regex.compile(r"\P{L}*\p{L}+|\P{L}+")
-
-
-def blocks_of(text: str, size: int) -> Iterator[str]:
-    """The text in blocks of at least `size` characters, cut after words."""
-    at = 0
-    while end := WORD_END.search(text, at + size):
-        yield text[at:end.start()]
-        at = end.start()
-    yield text[at:]
+LETTER, SIGN, SPACE, PART, START = range(5)
+#: What a byte of UTF-8 text can be: an ASCII letter, white space or other sign, the start of a longer character that is
+#: never white space, or any other part of a longer character.
+KIND = np.array([
+    SPACE if chr(b) in "\t\n\v\f\r " else LETTER if chr(b).isalpha() and b < 128 else SIGN if b < 128
+    else PART if b < 0xC3 or b in (0xE1, 0xE2, 0xE3) else START for b in range(256)], np.uint8)
+
+
+def words_of_bytes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where words begin in the bytes of texts that begin at `starts`.
+
+    Byte-level splitting never joins a letter to a following sign or space, nor a sign to white space after it. It may
+    join white space, so after a longer character, which can be some, a space begins a word only if the next character
+    is none. Texts cut here have the ids of their words."""
+    kind = KIND[text]
+    before, here = kind[:-1], kind[1:]
+    after = np.append(kind[2:], PART)
+    begins = (before == LETTER) & ((here == SIGN) | (here == SPACE)) | (before == SIGN) & (here == SPACE) | (
+        (before >= PART) & (here == SPACE) & (after != SPACE) & (after != PART))
+    begins = np.append(False, begins)
+    begins[starts] = True
+    return np.flatnonzero(begins)
 
 
 class WordEncoder:
@@ -63,35 +67,70 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token's name has one character per byte
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.forget()
 
     def forget(self) -> None:
         self.code: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)), np.int32)
+
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Words that end in a letter and begin with a space can stand together in one text, which takes half the time."""
+        plain = [w for w in words if w[0] == " " and w[-1].isalpha()]
+        single = [w for w in words if not (w[0] == " " and w[-1].isalpha())]
+        ids = np.concatenate([self._ids(["".join(plain[at:at + 1000]) for at in range(0, len(plain), 1000)]), self._ids(single)])
+        words = plain + single
         self.code.update(zip(words, range(len(self.code), len(self.code) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in found])])
-
-    def encode(self, text: str) -> np.ndarray:
-        words = WORD.findall(text)
-        if max(map(len, words), default=0) > LONG_WORD:  # such as scripts without spaces
-            words = [part for word in words for part in (LETTERS_END.findall(word) if len(word) > LONG_WORD else [word])]
-        if len(self.code) > KNOWN_WORDS:
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), word_ends) + 1
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has."""
+        if len(self.code) > KNOWN_WORDS or len(self.ids) > KNOWN_IDS:
             self.forget()
-        if new := [w for w in dict.fromkeys(words) if w not in self.code]:
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        if new := [w for w in different if w not in self.code]:
             self._learn(new)
-        which = np.fromiter(map(self.code.__getitem__, words), np.int64, len(words))
-        first, size = self.ends[which], self.ends[which + 1] - self.ends[which]
-        return self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
-
-
-def encode_texts(encoder: WordEncoder, texts: list[str], end_id: int, block: int = BLOCK_CHARS) -> list[np.ndarray]:
-    """Each text's ids with the end token."""
-    end = np.array([end_id], np.int32)
-    return [np.concatenate([*(encoder.encode(part) for part in blocks_of(text, block)), end]) for text in texts]
+        which = np.fromiter(map(self.code.__getitem__, different), np.int64, len(different))[coded.indices.to_numpy()]
+        first = self.ends[which]
+        size = self.ends[which + 1] - first
+        return self.ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())], size
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
+        data = texts.buffers()[2]
+        if bounds[0] == bounds[-1]:
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        held = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]]
+        begins = words_of_bytes(held, bounds[:-1][np.diff(bounds) > 0] - bounds[0]) + bounds[0]
+        edges = np.append(begins, bounds[-1]).astype(np.int32)
+        found = [self._lookup(pa.StringArray.from_buffers(min(BLOCK_WORDS, len(begins) - at), pa.py_buffer(edges[at:]), data))
+                 for at in range(0, len(begins), BLOCK_WORDS)]
+        upto = np.concatenate([[0], np.cumsum(np.concatenate([size for _, size in found]))])
+        return np.concatenate([ids for ids, _ in found]), np.diff(upto[np.searchsorted(begins, bounds)])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python process, so that its tasks share the words they know."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return WordEncoder(tokenizer)
+
+
+def encode_texts(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each followed by the end token, and how many each has with it."""
+    ids, sizes = encoder.encode(texts)
+    return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id",
@@ -103,22 +142,18 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(shipped.value)
-        tokenizer.encode_special_tokens = True
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(shipped.value)
         part, first = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                ids = encode_texts(encoder, batch.column("text").to_pylist(), end_id)
-                sizes = [len(i) for i in ids]
-                starts = list(accumulate(sizes, initial=first))
-                first = starts.pop()
+                ids, sizes = encode_texts(encoder, batch.column("text"), end_id)
+                ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), np.concatenate(ids))],
+                    [batch.column("id"), pa.array([part] * len(sizes), pa.int32()), pa.array(first + ends - sizes),
+                     pa.array(sizes), pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)],
                     ["id", "part", "first", "n_tokens", "ids"])
+                first += int(ends[-1])
 
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     order = ["id", F.xxhash64("text")]

@@ -8,6 +8,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -29,15 +30,17 @@ def tokenizer():
 
 
 def test_words_give_the_ids_of_the_whole_text(tokenizer, monkeypatch):
-    monkeypatch.setattr(token_files, "LONG_WORD", 6)
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 500)
+    monkeypatch.setattr(token_files, "BLOCK_WORDS", 7)
     rng = random.Random(2)
-    signs = ["a", "été", "'re", "'s", "'", " ", "  ", "\n", "9", "²", "東", ".", "_", "\xa0", "\x85", "\x1c", "\u3000", "\u0301", "\u200b", "Ⅷ"]
+    signs = ["a", "été", "'re", "'s", "'", " ", " ", "  ", "\n", "9", "²", "東", ".", "_", "\xa0", "\x85", "\x1c", "\u3000", "\u0301",
+             "\u200b", "Ⅷ", "。", "か"]
     encoder = token_files.WordEncoder(tokenizer)
-    for _ in range(3000):
-        text = "".join(rng.choices(signs, k=40))
-        got = token_files.encode_texts(encoder, [text], 2, block=rng.choice([1, 5, 20]))[0]
-        assert got.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    for _ in range(800):
+        texts = ["", *("".join(rng.choices(signs, k=rng.choice([0, 1, 40]))) for _ in range(8))]
+        ids, sizes = token_files.encode_texts(encoder, pa.array(texts)[1:], 2)
+        want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts[1:]]
+        assert ids.tolist() == [i for w in want for i in w] and sizes.tolist() == [len(w) for w in want]
 
 
 def test_round_trip(spark, tokenizer, tmp_path):
