@@ -6,16 +6,20 @@ never leave the JVM.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An amount is an optional minus sign, ASCII digits and at most two decimals; nothing else
 # (\z, unlike $, does not match before a trailing line break).
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+# Leading zeros aside, 34 digits before the point are the most that a DECIMAL(38,2) and its cents can hold.
+AMOUNT_PATTERN = r"^-?0*[0-9]{1,34}(\.[0-9]{1,2})?\z"
 # A date is exactly eight ASCII digits, month, day and four-digit year.
 DATE_PATTERN = r"^[0-9]{8}\z"
 AMOUNT_TYPE = "decimal(38,2)"
 MEDIAN_TYPE = "decimal(38,3)"
+CENTS_TYPE = "decimal(38,0)"
 
 
 def _col(c) -> Column:
@@ -65,31 +69,41 @@ def format_date(c) -> Column:
 
 
 def cents(c) -> Column:
-    """A DECIMAL(38,2) amount as a whole number of cents (BIGINT)."""
-    return (_col(c) * F.lit(100)).cast("bigint")
+    """A DECIMAL(38,2) amount as a whole number of cents."""
+    return (_col(c) * F.lit(100)).cast(CENTS_TYPE)
 
 
 def median_from_twice_cents(c) -> Column:
     """Exact DECIMAL(38,3) median from the sum of the two middle values in cents."""
-    return (_col(c).cast("decimal(38,0)") / F.lit(200)).cast(MEDIAN_TYPE)
+    return (_col(c).cast(CENTS_TYPE) * F.lit(Decimal("0.005"))).cast(MEDIAN_TYPE)
 
 
 def cents_to_amount(c) -> Column:
     """A whole number of cents back to DECIMAL(38,2)."""
-    return (_col(c).cast("decimal(38,0)") / F.lit(100)).cast(AMOUNT_TYPE)
+    return (_col(c).cast(CENTS_TYPE) * F.lit(Decimal("0.01"))).cast(AMOUNT_TYPE)
+
+
+def count_below(value: Column, bounds: Column, n: int, lo: int = 0) -> Column:
+    """`lo` plus the number of bounds[lo:n] below `value` (bounds ascending), as a binary search unrolled into nested
+    CASE expressions: log2(n) comparisons per row, code-generated. A bound that is missing is not below."""
+    if lo >= n:
+        return F.lit(lo)
+    mid = (lo + n) // 2
+    return F.when(F.get(bounds, mid) < value, count_below(value, bounds, n, mid + 1)).otherwise(
+        count_below(value, bounds, mid, lo))
 
 
 def round_median(c, rounding: str = "half_even") -> Column:
     """Round an exact decimal median to whole dollars as BIGINT.
 
     'half_even' sends ties to the even neighbour (100.5 -> 100, 291.5 -> 292, -2.5 -> -2);
-    'half_up' sends them away from zero (-2.5 -> -3).
+    'half_up' sends them away from zero (-2.5 -> -3). A median too large for a BIGINT gives null.
     """
     c = _col(c)
     if rounding == "half_even":
-        return F.bround(c, 0).cast("bigint")
+        return F.bround(c, 0).try_cast("bigint")
     if rounding == "half_up":
-        return F.round(c, 0).cast("bigint")
+        return F.round(c, 0).try_cast("bigint")
     raise ValueError(f"unknown rounding {rounding!r}; use 'half_even' or 'half_up'")
 
 

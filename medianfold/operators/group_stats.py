@@ -2,10 +2,10 @@
 
 The median is computed on whole cents with Spark's `percentile` aggregate. Its buffer is a map
 from distinct value to count, merged map-side before the shuffle (partial aggregation), so a hot
-group costs memory in proportion to its distinct amounts, never its rows. The two middle values of
-an even group are averaged in double precision, which is exact for whole cents below 2^52, so the
-median is carried as twice its value in cents: a whole number, exact, and ready for either
-rounding rule.
+group costs memory in proportion to its distinct amounts, never its rows. The two middle values of an even group
+are averaged in double precision, which is exact for whole cents below 2^52; larger amounts are added
+separately. The median is carried as twice its value in cents: a whole number, exact, and ready for
+either rounding rule.
 
 Groups that may hold a good part of all rows, such as a ZIP area, go through `large_group_stats`, which
 never brings a group's distinct amounts together.
@@ -15,20 +15,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medianfold.functions import exprs as X
 
 
+#: Amounts beyond this many cents are averaged apart: `percentile` computes in double precision.
+LARGE = 2**50
+
+
 def group_stats(df: DataFrame, keys: Sequence[str], amount: str = "amount") -> DataFrame:
-    """Per key: med2 (twice the exact median, in cents), n (row count), total (exact sum)."""
+    """Per key: med2 (twice the exact median, in cents), n (row count), total (exact sum).
+
+    Amounts beyond `LARGE` take part in the percentile as `LARGE`, which keeps their order, and are listed. Where a
+    middle rank falls on one of them, the difference is added back."""
     c = X.cents(amount)
-    return df.groupBy(*keys).agg(
-        (F.percentile(c, F.lit(0.5)) * F.lit(2)).cast("bigint").alias("med2"),
+    groups = df.groupBy(*keys).agg(
+        (F.percentile(F.greatest(F.least(c, F.lit(LARGE)), F.lit(-LARGE)).cast("bigint"), F.lit(0.5)) * F.lit(2))
+        .cast(X.CENTS_TYPE).alias("_mid"),
+        F.sort_array(F.collect_list(F.when(F.abs(c) > LARGE, c))).alias("_large"),
         F.count(F.lit(1)).alias("n"),
         F.sum(amount).cast(X.AMOUNT_TYPE).alias("total"),
     )
+    n, size, negative = F.col("n"), F.size("_large"), F.size(F.filter("_large", lambda x: x < 0))
+
+    def more(rank: Column) -> Column:
+        return (F.when(rank <= negative, F.get("_large", (rank - 1).cast("int")) + LARGE)
+                .when(rank > n - size + negative, F.get("_large", (size - n + rank - 1).cast("int")) - LARGE).otherwise(0))
+
+    added = F.when(size > 0, more(F.floor((n + 1) / 2)) + more(F.floor(n / 2) + 1)).otherwise(0)
+    return groups.select(*keys, (F.col("_mid") + added).cast(X.CENTS_TYPE).alias("med2"), "n", "total")
 
 
 def approx_group_stats(df: DataFrame, keys: Sequence[str], amount: str = "amount",
@@ -64,3 +81,19 @@ def large_group_stats(df: DataFrame, keys: Sequence[str], amount: str = "amount"
         return F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank), F.col("_v")))
 
     return values.groupBy(*keys, "n", "total").agg((at(low) + at(high)).alias("med2")).select(*keys, "med2", "n", "total")
+
+
+def twice_median(amounts: str, n: str) -> Column:
+    """Twice the exact median, in cents, of `n` amounts given as a sorted array of (value, count)."""
+    low, high = F.floor((F.col(n) + 1) / 2), F.floor(F.col(n) / 2) + 1
+
+    def step(seen: Column, one: Column) -> Column:
+        upto = seen["upto"] + one["count"]
+
+        def times(rank: Column) -> Column:
+            return F.when((seen["upto"] < rank) & (upto >= rank), 1).otherwise(0)
+
+        return F.struct(upto.alias("upto"), (seen["sum"] + one["value"] * (times(low) + times(high))).cast(X.CENTS_TYPE).alias("sum"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("upto"), F.lit(0).cast(X.CENTS_TYPE).alias("sum"))
+    return F.aggregate(amounts, start, step)["sum"]

@@ -29,8 +29,10 @@ task holds only the heaps of its current chunk.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import partial
 from heapq import heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -65,16 +67,22 @@ def running_stats(
     running median, in cents), lo_mid (the lower middle amount, in cents), n (running count) and
     total (exact running sum, DECIMAL(38,2)). Key values must not be null.
 
+    Figures are whole numbers of cents, kept in 64 bits while the sum of all absolute amounts fits them
+    and as decimals beyond.
+
     `prior`, when given, is the value histogram of rows that came before all of `df`: the key
-    columns, `value` (cents, BIGINT) and `count`. The statistics then continue from it, as if
+    columns, `value` (cents) and `count`. The statistics then continue from it, as if
     those rows had been part of the input; see `value_histogram`.
     """
     keys = list(keys)
     if chunk_rows < 1 or buckets < 2:
         raise ValueError("chunk_rows must be >= 1 and buckets >= 2")
     carry = [c for c in df.columns if c not in keys and c not in (order, amount)]
+    kind = _cents_type(df, amount, prior)
+    if prior is not None:
+        prior = prior.withColumn("value", F.col("value").cast(kind))
     base = df.select(*keys, F.col(order).cast("bigint").alias(_ORD),
-                     X.cents(amount).alias(_VAL), *carry)
+                     X.cents(amount).cast(kind).alias(_VAL), *carry)
 
     key_stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rs_rows"))
     nch = F.ceil(F.col("_rs_rows") / F.lit(chunk_rows)).cast("int").alias("_rs_nch")
@@ -92,16 +100,17 @@ def running_stats(
     offset = 0 if prior is None else 1
 
     seed_cols = [_CNT, _EXCL, _N0, _S0, _WLO, _WHI]
+    no_seed = [F.lit(None).cast(kind if c == _S0 else "bigint").alias(c) for c in seed_cols]
     if not seeded:
         tagged = base.withColumn(_CH, F.lit(0))
         stream = tagged.select(*keys, _CH, F.lit(_DATA).alias(_KIND), _ORD, _VAL,
-                               *[F.lit(None).cast("bigint").alias(c) for c in seed_cols], *carry)
+                               *no_seed, *carry)
     else:
         tagged = _assign_chunks(base, hot, keys, chunk_rows, offset)
         seeds = _prior_seeds(key_stats, prior, keys) if prior is not None and direct else _seeds(
             tagged, hot, keys, buckets, prior)
         rows = tagged.select(*keys, _CH, F.lit(_DATA).alias(_KIND), _ORD, _VAL,
-                             *[F.lit(None).cast("bigint").alias(c) for c in seed_cols], *carry)
+                             *no_seed, *carry)
         seed_rows = seeds.select(*keys, _CH, F.lit(_SEED).alias(_KIND),
                                  F.lit(None).cast("bigint").alias(_ORD), _VAL, *seed_cols,
                                  *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in carry])
@@ -112,10 +121,10 @@ def running_stats(
         [in_schema[c] for c in keys]
         + [T.StructField(_ORD, T.LongType(), True)]
         + [in_schema[c] for c in carry]
-        + [T.StructField(c, T.LongType(), True) for c in (_MED2, _LO, _N, _TOT)]
+        + [T.StructField(c, T.LongType() if c == _N else in_schema[_VAL].dataType, True) for c in (_MED2, _LO, _N, _TOT)]
     )
     ordered = stream.repartition(*keys, _CH).sortWithinPartitions(*keys, _CH, _KIND, _ORD)
-    result = ordered.mapInPandas(partial(_running_pass, keys=keys, carry=carry), out_schema)
+    result = ordered.mapInPandas(partial(_running_pass, keys=keys, carry=carry, wide=kind != "bigint"), out_schema)
     return result.select(
         *keys,
         F.col(_ORD).alias(order),
@@ -127,6 +136,15 @@ def running_stats(
     )
 
 
+def _cents_type(df: DataFrame, amount: str, prior: DataFrame | None) -> str:
+    """The type that holds every amount, total and sum of two amounts in cents: BIGINT if it can."""
+    sizes = df.select(F.abs(X.cents(amount)).alias("size"))
+    if prior is not None:
+        sizes = sizes.unionByName(prior.select((F.abs("value") * F.col("count")).cast(X.CENTS_TYPE).alias("size")))
+    fits = sizes.agg(F.coalesce(F.try_sum("size") < 2**61, F.count(F.lit(1)) == 0)).first()[0]
+    return "bigint" if fits else X.CENTS_TYPE
+
+
 def _assign_chunks(base: DataFrame, hot: DataFrame, keys: list[str], chunk_rows: int, offset: int) -> DataFrame:
     """Chunk number per row: the rows of a key in `hot` are cut into chunks numbered from `offset`;
     other keys are chunk 0.
@@ -164,7 +182,7 @@ def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int,
             F.sum("_rs_c").alias("_rs_m"), F.sum(F.col(_VAL) * F.col("_rs_c")).alias("_rs_sv")))
     before = Window.partitionBy(*keys).orderBy(_CH).rowsBetween(Window.unboundedPreceding, -1)
     n0 = F.coalesce(F.sum("_rs_m").over(before), F.lit(0)).cast("bigint")
-    s0 = F.coalesce(F.sum("_rs_sv").over(before), F.lit(0)).cast("bigint")
+    s0 = F.coalesce(F.sum("_rs_sv").over(before), F.lit(0)).cast(tagged.schema[_VAL].dataType)
     prefix = sizes.select(*keys, _CH, "_rs_m", n0.alias(_N0), s0.alias(_S0))
     m = F.col("_rs_m")
     prefix = prefix.select(
@@ -183,7 +201,7 @@ def _seeds(tagged: DataFrame, hot: DataFrame, keys: list[str], buckets: int,
     )
     hist = hist.join(bounds, keys).select(
         *keys, _CH, _VAL, "_rs_c",
-        _bucket_of(F.col(_VAL), F.col("_rs_bounds"), 0, buckets - 1).alias("_rs_b"),
+        X.count_below(F.col(_VAL), F.col("_rs_bounds"), buckets - 1).alias("_rs_b"),
     )
 
     # Cumulative bucket counts of earlier chunks on a dense (chunk, bucket) grid per hot key.
@@ -222,7 +240,7 @@ def _prior_seeds(key_stats: DataFrame, prior: DataFrame, keys: list[str]) -> Dat
     the histogram's values whose ranks overlap the chunk's window, found with a running count
     over the key's distinct values."""
     totals = prior.groupBy(*keys).agg(
-        F.sum("count").cast("bigint").alias(_N0), F.sum(F.col("value") * F.col("count")).cast("bigint").alias(_S0))
+        F.sum("count").cast("bigint").alias(_N0), F.sum(F.col("value") * F.col("count")).cast(prior.schema["value"].dataType).alias(_S0))
     m = F.col("_rs_rows")
     win = key_stats.join(totals, keys).select(
         *keys, _N0, _S0,
@@ -239,16 +257,6 @@ def _prior_seeds(key_stats: DataFrame, prior: DataFrame, keys: list[str]) -> Dat
     ).select(*keys, F.lit(1).alias(_CH), _VAL, _CNT, _EXCL, _N0, _S0, _WLO, _WHI)
 
 
-def _bucket_of(value, bounds, lo: int, hi: int):
-    """lo plus the number of bounds[lo:hi] below `value` (bounds ascending), as a binary search
-    unrolled into nested CASE expressions: log2(buckets) comparisons per row, code-generated."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(F.get(bounds, mid) < value, _bucket_of(value, bounds, mid + 1, hi)).otherwise(
-        _bucket_of(value, bounds, lo, mid))
-
-
 class _Chunk:
     """Two-heap state of one (key, chunk), seeded with the explicit middle of earlier rows."""
 
@@ -311,13 +319,12 @@ class _Chunk:
             med2[i] = 2 * m if n & 1 else m + hi[0]
         first = self.n + 1
         self.n, self.nlo = n, nlo
-        arr = np.asarray(values, dtype=np.int64)
-        totals = self.total + np.cumsum(arr)
-        self.total = int(totals[-1]) if len(values) else self.total
-        return med2, low, np.arange(first, n + 1, dtype=np.int64), totals
+        totals = list(accumulate(values, initial=self.total))
+        self.total = totals[-1]
+        return med2, low, np.arange(first, n + 1, dtype=np.int64), totals[1:]
 
 
-def _running_pass(batches, keys: list[str], carry: list[str]):
+def _running_pass(batches, keys: list[str], carry: list[str], wide: bool):
     """The ordered pass: rows arrive sorted by (key, chunk, kind, order). Seed rows of a chunk
     come first and set up its heaps; then every data row is inserted and its figures emitted."""
     gcols = [*keys, _CH]
@@ -382,10 +389,9 @@ def _running_pass(batches, keys: list[str], carry: list[str]):
         if not out_idx:
             continue
         out = pdf.iloc[out_idx][[*keys, _ORD, *carry]].reset_index(drop=True)
-        out[_MED2] = np.asarray(med2_out, dtype=np.int64)
-        out[_LO] = np.asarray(low_out, dtype=np.int64)
         out[_N] = np.asarray(n_out, dtype=np.int64)
-        out[_TOT] = np.asarray(tot_out, dtype=np.int64)
+        for name, figures in ((_MED2, med2_out), (_LO, low_out), (_TOT, tot_out)):
+            out[name] = list(map(Decimal, figures)) if wide else np.asarray(figures, dtype=np.int64)
         yield out
 
 
@@ -394,7 +400,7 @@ def running_stats_from_state(
 ):
     """Running statistics of `rows` (column `v`: cents, in arrival order) continuing a key whose
     earlier amounts are the sorted distinct `values` with `counts` (n0 rows, total s0 cents).
-    Returns (med2, lo_mid, n, total) arrays. Used by the streaming operators, whose state holds the
+    Returns (med2, lo_mid, n, total). Used by the streaming operators, whose state holds the
     key's value histogram."""
     st = _Chunk()
     m = len(rows)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from medianfold.functions import exprs as X
 from medianfold.operators import cleaning as C
+from medianfold.operators.group_stats import twice_median
+from medianfold.operators.ordering import in_order, plan_ranges
 from medianfold.operators.positions import dense_positions, ordered_positions
 from medianfold.operators.totals import running_totals
 from medianfold.operators.running import DEFAULT_CHUNK_ROWS, running_stats, value_histogram
@@ -52,8 +54,7 @@ def write_both_reports(spark: SparkSession, feed: DataFrame, zip_out: str, date_
     try:
         zip_rows = clean.where(F.length("zip_code") == 5).select("seq", "cmte_id", "zip_code", "amount")
         date_rows = clean.where(F.col("transaction_dt").isNotNull()).select("cmte_id", "transaction_dt", "amount")
-        D.write_lines(R.zip_report_text(R.zip_report(zip_rows, ordered=False, chunk_rows=chunk_rows)),
-                      zip_out, order="seq")
+        D.write_lines(R.zip_report_text(R.zip_report(zip_rows, chunk_rows=chunk_rows)), zip_out, order=None)
         D.write_lines(R.date_report_text(R.date_report(date_rows)), date_out, order=["cmte_id", "transaction_dt"])
     finally:
         clean.unpersist()
@@ -116,8 +117,8 @@ def load_zip_report(spark: SparkSession, feed: DataFrame, report_dir: str, state
 GROUP = ["cmte_id", "transaction_dt"]
 #: One row per group and load that touched it: the group's figures after that load, and how often each
 #: amount (in cents) occurred, from which a later load continues.
-DATE_STORE = ("cmte_id string, transaction_dt date, med2 bigint, n bigint, total decimal(38,2), "
-              "amounts array<struct<value:bigint,count:bigint>>, load int")
+DATE_STORE = ("cmte_id string, transaction_dt date, med2 decimal(38,0), n bigint, total decimal(38,2), "
+              "amounts array<struct<value:decimal(38,0),count:bigint>>, load int")
 
 
 def _latest(versions: DataFrame, *cols: str) -> DataFrame:
@@ -140,9 +141,9 @@ def merge_into_date_store(spark: SparkSession, feed: DataFrame, store: str, load
         amounts = amounts.unionByName(touched.select(*GROUP, F.inline("amounts")))
     counted = amounts.groupBy(*GROUP, "value").agg(F.sum("count").alias("count"))
     groups = counted.groupBy(*GROUP).agg(
-        (F.percentile(F.col("value"), F.lit(0.5), F.col("count")) * F.lit(2)).cast("bigint").alias("med2"),
         F.sum("count").alias("n"), X.cents_to_amount(F.sum(F.col("value") * F.col("count"))).alias("total"),
-        F.collect_list(F.struct("value", "count")).alias("amounts"))
+        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("amounts")).withColumn(
+        "med2", twice_median("amounts", "n"))
     groups.withColumn("load", F.lit(load_no)).write.mode("append").partitionBy("load").parquet(store)
 
 
@@ -206,11 +207,12 @@ def running_stats_from_lines(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_R
         X.parse_amount("transaction_amt").alias("amount"),
     )
     r = running_stats(clean, ["zip_code"], "seq", "amount", chunk_rows=chunk_rows)
-    return r.select(
+    out = r.select(
         "src_file", "line_no", "cmte_id", "zip_code",
         X.round_median(X.median_from_twice_cents("med2")).alias("run_med"),
         F.col("n").alias("num_zip_trans"), F.col("total").alias("total_zip_amt"), "seq",
-    ).orderBy("seq").drop("seq")
+    )
+    return in_order(out, "seq", plan_ranges(clean, "seq")).drop("seq")
 
 
 def stats_by_recipient_date_from_lines(lines: DataFrame) -> DataFrame:

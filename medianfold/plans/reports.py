@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from medianfold.functions import exprs as X
 from medianfold.operators import cleaning as C
 from medianfold.operators.group_stats import approx_group_stats, group_stats, large_group_stats
+from medianfold.operators.ordering import in_order, plan_ranges
 from medianfold.operators.positions import dense_positions, ordered_positions
 from medianfold.operators.running import DEFAULT_CHUNK_ROWS, running_stats
 from medianfold.operators.totals import running_totals
@@ -47,7 +48,7 @@ def zip_report(clean_zip: DataFrame, keys: Sequence[str] = ("zip_code",), roundi
         F.col("n").alias("num_zip_trans"),
         F.col("total").alias("total_zip_amt"),
     )
-    return out.orderBy("seq") if ordered else out
+    return in_order(out, "seq", plan_ranges(clean_zip, "seq")) if ordered else out
 
 
 def running_stats_by_zip(feed: DataFrame, rounding: str = "half_even",
@@ -65,10 +66,11 @@ def running_stats_by_recipient(feed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
     """Running median, count and total per recipient over every clean row, in seq order."""
     clean = C.clean_contributions(feed).select("seq", "cmte_id", "amount")
     r = running_stats(clean, ["cmte_id"], "seq", "amount", chunk_rows=chunk_rows)
-    return r.select(
+    out = r.select(
         "seq", "cmte_id", _median().alias("run_med"), F.col("n").alias("num_trans"),
         F.col("total").alias("total_amt"),
-    ).orderBy("seq")
+    )
+    return in_order(out, "seq", plan_ranges(clean, "seq"))
 
 
 def running_component(feed: DataFrame, which: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -101,10 +103,10 @@ def sort_arrival(feed: DataFrame) -> DataFrame:
     return dense_positions(rows, None, "seq", "pos").select("seq", "pos")
 
 
-def zip_report_text(report: DataFrame) -> DataFrame:
-    """(seq, line): each ZIP-report row rendered as a pipe-delimited line."""
+def zip_report_text(report: DataFrame, *more: str) -> DataFrame:
+    """(seq, line), with the columns `more`: each ZIP-report row rendered as a pipe-delimited line."""
     return report.select(
-        "seq",
+        *more, "seq",
         X.delimited_line("cmte_id", "zip_code", "run_med", "num_zip_trans",
                          X.plain_decimal_text("total_zip_amt")).alias("line"),
     )
