@@ -14,6 +14,7 @@ from medianfold.functions import exprs as X
 from medianfold.operators import cleaning as C
 from medianfold.plans import jobs as J
 from medianfold.plans import reports as R
+from medianfold.plans import zip_store as Z
 from medianfold.session import run_folder
 from medianfold.sources import delimited as D
 from medianfold.sources.records import read_feed, read_lines
@@ -196,6 +197,14 @@ def resume_running_stats_late(spark, folder):
                              prior_state=f"{out}/state-0")
 
 
+def backfill_zip_report(spark, folder):
+    """Stores the ZIP report without one delivery, which then arrives late."""
+    store, feed = run_folder(spark, "backfill_zip_report"), _feed(spark, folder)
+    Z.merge_into_zip_store(spark, feed.where("batch_no <> 11"), store, load_no=0)
+    Z.merge_into_zip_store(spark, feed.where("batch_no = 11"), store, load_no=1)
+    return Z.read_zip_store(spark, store, changes_of=1)
+
+
 def upsert_date_report(spark, folder):
     store = run_folder(spark, "upsert_date_report")
     J.merge_into_date_store(spark, _feed(spark, folder), store, load_no=0)

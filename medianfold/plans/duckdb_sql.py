@@ -145,6 +145,12 @@ RESUME_RUNNING_STATS_LATE_SQL = (
     f"SELECT * FROM ({_zip_running(_clean_rows(_BOTH))}) "
     "WHERE seq > (SELECT max(seq) FROM contributions) ORDER BY seq"
 )
+BACKFILL_ZIP_REPORT_SQL = f"""
+SELECT r.*, CASE WHEN c.batch_no = 11 THEN 'inserted'
+                 WHEN coalesce(bool_or(c.batch_no = 11) OVER (PARTITION BY r.zip_code ORDER BY seq), false) THEN 'updated'
+                 ELSE 'unchanged' END AS change
+FROM ({RUNNING_STATS_BY_ZIP_SQL}) r JOIN contributions c USING (seq) ORDER BY seq
+"""
 RUNNING_COUNT_SQL = (
     f"SELECT seq, zip_code, count(*) {_RUN.format(k='zip_code')} AS num_zip_trans "
     f"FROM ({_clean_rows('contributions')}) WHERE zip_ok"

@@ -14,7 +14,7 @@ NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(duckdb_sql) if n.endswith(
 ORDERED = {"running_stats_by_zip", "running_stats_by_zip_half_up", "running_stats_by_recipient_zip",
            "running_stats_by_recipient", "running_stats_all_deliveries", "resume_running_stats_late",
            "stats_by_recipient_date", "stats_by_recipient_date_half_up",
-           "stats_by_recipient_date_chronological", "union_batches"}
+           "stats_by_recipient_date_chronological", "union_batches", "backfill_zip_report"}
 TABLES = ["contributions", "late_contributions", "contribution_lines"]
 
 
