@@ -8,12 +8,14 @@
 3. The signature is cut into bands. Classes that agree in a band share a bucket, and every member of a
    bucket is compared with two hubs of it, never with all others: candidates grow with the members.
    One hub is the member most like those it was compared with so far, as the original of many altered
-   copies is; the other is drawn anew for each band and round.
+   copies is; the other is drawn for each round from an order of all members that the buckets share, so
+   that a group which fills many buckets has few hubs.
 4. Candidates are confirmed on their full sets. Linked documents form components. Buckets that still
-   join different components get another round, until a round finds no link.
-5. Members of buckets that hold several components even then are joined on their rarest shingles. Two
-   sets as similar as asked must share one of them, so a template that many documents have in common
-   hides no pair. These pairs are confirmed like the others.
+   join different components get another round. A few rounds tie large groups together.
+5. What is left is found exactly: members of buckets that still hold several components are joined on
+   their rarest shingles. Two sets as similar as asked must share one of them, so neither the number of
+   rounds nor a template that many documents have in common hides a pair. These pairs are confirmed
+   like the others.
 
 A document with fewer words than a shingle is one shingle, the whole sequence; one without words has
 none and is linked with nothing. Only A-Z are lower-cased. Shingles are compared by 64-bit hashes. Ids
@@ -24,7 +26,6 @@ id. At similarity 0.8 two documents share a bucket with probability 0.99998.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medianfold.llm.components import connected_components
-from medianfold.llm.text import bind, materialised, text_of, windows_of, words_of
+from medianfold.llm.text import arrow_batches, bind, materialised, text_of, windows_of, words_of
 
 BANDS = 36
 ROWS = 6
 BINS = BANDS * ROWS
+HUB_ROUNDS = 3
+#: Documents whose shingles are sent to Python at a time.
+BATCH_DOCS = 1000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -115,8 +119,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     keyed = sets(texts).withColumn("n", F.size("shingles").cast("bigint")).withColumn(
         "key1", F.xxhash64("shingles")).withColumn("key2", F.xxhash64(F.lit(7), "shingles"))
-    signed = materialised(keyed.where((F.col("n") > 0) & F.col("id").isNotNull()).mapInArrow(
-        _signatures, f"id {kind}, n bigint, key1 bigint, key2 bigint, bands array<bigint>"))
+    with arrow_batches(docs.sparkSession, BATCH_DOCS):
+        signed = materialised(keyed.where((F.col("n") > 0) & F.col("id").isNotNull()).mapInArrow(
+            _signatures, f"id {kind}, n bigint, key1 bigint, key2 bigint, bands array<bigint>"))
     classes = materialised(signed.groupBy("key1", "key2").agg(F.min("id").alias("class")))
     firsts = signed.join(classes, F.col("id") == F.col("class"), "left_semi")
     joined = _join_classes(firsts, texts, sets, similarity)
@@ -147,7 +152,7 @@ def _join_classes(firsts: DataFrame, texts: DataFrame, sets, similarity: float)
     labels = materialised(involved.select("id", F.col("id").alias("component"), F.lit(0.0).alias("likeness"),
                                           F.lit(0).cast("bigint").alias("tests")))
     tested = None
-    for turn in count():
+    for turn in range(HUB_ROUNDS):
         pairs = _candidates(members, labels, tested, similarity, turn)
         compared = materialised(_compared(materialised(pairs), full, similarity))
         if compared.where("linked").isEmpty():
@@ -187,11 +192,12 @@ def _sharing_rare(members: DataFrame, labels: DataFrame, full: DataFrame, simila
         .select(F.col("one.shingle").alias("shingle"), "id", "n", "component", "at", (F.col("at") < F.col("short")).alias("early")))
     small = places.where("early").select("shingle", *(F.col(c).alias(f"small_{c}") for c in ("id", "n", "component", "at")))
     both = F.least(F.col("n") - F.col("at"), F.col("small_n") - F.col("small_at"))
+    # The first shingle that a pair shares leaves room for enough others, so each similar pair passes there.
     return (places.join(small, "shingle")
             .where((F.col("component") != F.col("small_component")) & (100 * F.col("small_n") >= percent * F.col("n"))
-                   & (F.struct("small_n", "small_id") < F.struct("n", "id")))
-            .groupBy("id", "small_id", "n", "small_n").agg(F.min("at").alias("at"), F.min("small_at").alias("small_at"))
-            .where((100 + percent) * both >= percent * (F.col("n") + F.col("small_n")))
+                   & (F.struct("small_n", "small_id") < F.struct("n", "id"))
+                   & ((100 + percent) * both >= percent * (F.col("n") + F.col("small_n"))))
+            .select("id", "small_id").distinct()
             .select(F.greatest("id", "small_id").alias("a"), F.least("id", "small_id").alias("b")))
 
 
@@ -200,7 +206,7 @@ def _candidates(members: DataFrame, labels: DataFrame, tested: DataFrame | None,
     """Each bucket's members beside its hubs, where they are in different components, their sizes
     allow a link and the pair is new."""
     known = members.join(labels, "id")
-    drawn = F.xxhash64(F.lit(turn), "bucket", "id").alias("drawn")
+    drawn = F.xxhash64(F.lit(turn), "id").alias("drawn")
     # Two more tests than there were, so that a member with few of them doesn't pass for the most alike.
     central = (F.col("likeness") / (F.col("tests") + 2)).alias("central")
     hubs = (known.groupBy("bucket").agg(
