@@ -11,7 +11,7 @@
    copies is; the other is drawn for each round from an order of all members that the buckets share, so
    that a group which fills many buckets has few hubs.
 4. Candidates are confirmed on their full sets. Linked documents form components. Buckets that still
-   join different components get another round. A few rounds tie large groups together.
+   join different components get another round. Two rounds tie large groups together.
 5. What is left is found exactly: members of buckets that still hold several components are joined on
    their rarest shingles. Two sets as similar as asked must share one of them, so neither the number of
    rounds nor a template that many documents have in common hides a pair. These pairs are confirmed
@@ -38,7 +38,7 @@ from medianfold.llm.text import arrow_batches, bind, materialised, text_of, wind
 BANDS = 36
 ROWS = 6
 BINS = BANDS * ROWS
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 #: Documents whose shingles are sent to Python at a time.
 BATCH_DOCS = 1000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
