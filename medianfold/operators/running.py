@@ -78,7 +78,7 @@ def running_stats(
     if chunk_rows < 1 or buckets < 2:
         raise ValueError("chunk_rows must be >= 1 and buckets >= 2")
     carry = [c for c in df.columns if c not in keys and c not in (order, amount)]
-    kind = _cents_type(df, amount, prior)
+    kind = cents_type(df, amount, prior)
     if prior is not None:
         prior = prior.withColumn("value", F.col("value").cast(kind))
     base = df.select(*keys, F.col(order).cast("bigint").alias(_ORD),
@@ -136,7 +136,7 @@ def running_stats(
     )
 
 
-def _cents_type(df: DataFrame, amount: str, prior: DataFrame | None) -> str:
+def cents_type(df: DataFrame, amount: str, prior: DataFrame | None = None) -> str:
     """The type that holds every amount, total and sum of two amounts in cents: BIGINT if it can."""
     sizes = df.select(F.abs(X.cents(amount)).alias("size"))
     if prior is not None:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from medianfold.functions import exprs as X
 from medianfold.operators import cleaning as C
+from medianfold.operators.approx_running import approx_running_median
 from medianfold.operators.group_stats import approx_group_stats, group_stats, large_group_stats
 from medianfold.operators.ordering import in_order, plan_ranges
 from medianfold.operators.positions import dense_positions, ordered_positions
-from medianfold.operators.running import DEFAULT_CHUNK_ROWS, running_stats
+from medianfold.operators.running import DEFAULT_CHUNK_ROWS, cents_type, running_stats
 from medianfold.operators.totals import running_totals
 
 
@@ -87,14 +88,17 @@ def running_component(feed: DataFrame, which: str, chunk_rows: int = DEFAULT_CHU
     raise ValueError(which)
 
 
-def approx_running_median_by_zip(feed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """ZIP report whose median is one of the ZIP's own amounts: the lower middle value, whose rank
-    is within half a place of the middle. It runs on the same chunked pass as the exact report."""
-    r = running_by_key(C.clean_for_zip_report(feed), ["zip_code"], chunk_rows)
-    return r.select(
-        "seq", "cmte_id", "zip_code", X.cents_to_amount("lo_mid").alias("approx_med"),
-        F.col("n").alias("num_zip_trans"), F.col("total").alias("total_zip_amt"),
-    ).orderBy("seq")
+def approx_running_median_by_zip(feed: DataFrame) -> DataFrame:
+    """ZIP report whose median is one of the ZIP's own amounts, its rank within about one percent of the
+    middle. Amounts that 64 bits don't hold take the exact pass and give the lower middle amount."""
+    clean = C.clean_for_zip_report(feed)
+    if cents_type(clean, "amount") == "bigint":
+        r = approx_running_median(clean, ["zip_code"])
+    else:
+        r = running_by_key(clean, ["zip_code"]).withColumn("approx_med", X.cents_to_amount("lo_mid"))
+    out = r.select("seq", "cmte_id", "zip_code", "approx_med", F.col("n").alias("num_zip_trans"),
+                   F.col("total").alias("total_zip_amt"))
+    return in_order(out, "seq", plan_ranges(clean, "seq"))
 
 
 def sort_arrival(feed: DataFrame) -> DataFrame:
