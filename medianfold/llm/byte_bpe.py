@@ -98,17 +98,17 @@ class ByteBpe:
         self.code, self.ids, self.starts, self.n_ids = {}, np.empty(1 << 16, np.int32), np.zeros(1, np.int64), 0
 
     def pieces(self, text: str) -> Iterator[list[str]]:
-        """The pieces of a text in lists. A block's last piece may go on, so the next block begins
-        with it; a piece as long as the block makes the next block longer."""
+        """The pieces of a text in lists. A block's last piece may go on, and the last two may be one, as a
+        contraction is, so the next block begins with them; a block without a third is made longer."""
         at, size = 0, BLOCK_CHARS
         while at < len(text):
             block = text[at:at + size]
             found = self.split.findall(block)
             if at + size < len(text):
-                if len(found) < 2:
+                if len(found) < 3:
                     size *= 2
                     continue
-                at += len(block) - len(found.pop())
+                at += len(block) - len(found.pop()) - len(found.pop())
             else:
                 at = len(text)
             size = BLOCK_CHARS

@@ -2,7 +2,8 @@
 
 For each site, the pages that hold a line are divided by all its pages; lines above a ratio are
 boilerplate and leave every page of that site. A line that repeats inside one page counts once, and
-a line common on one site stays on others.
+a line common on one site stays on others. On a site of fewer than `MIN_PAGES` pages a line must be on all of
+them, three at least: two pages that agree don't tell a menu from a copy.
 
 Copies of a page count as one page, or the lines of a much-copied text would pass for boilerplate and
 leave every copy. Equal texts are copies. So are pages of which common lines make up nearly all and
@@ -23,6 +24,8 @@ from medianfold.llm.text import materialised
 
 RATIO = 0.1
 MIN_PAGES = 4
+#: The fewest pages whose common lines are boilerplate if no page is without them.
+ALL_OF = 3
 #: The share of its characters that a page must have to itself so that it is no near copy.
 OWN = 0.2
 
@@ -56,7 +59,10 @@ def _drawn(lines: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site with any: `site`, and `lines`, the hashes of the lines that more than `ratio` of its
-    pages hold, `min_pages` at least. Copies of a page count once."""
+    pages hold, `min_pages` at least, or all pages of a smaller site. Copies of a page count once."""
+    def often(held: Column, pages: Column) -> Column:
+        return (held >= min_pages) & (held > ratio * pages) | (held >= ALL_OF) & (held >= pages)
+
     lines = F.array_distinct(F.transform(F.filter(_lines(text_col), _filled), lambda line: F.struct(
         _key(line).alias("key"), F.char_length(F.btrim(line, F.lit(" \t\r"))).alias("size"))))
     read = pages.select(_site(site_col).alias("site"), F.xxhash64(text_col).alias("page"), lines.alias("lines"))
@@ -65,8 +71,8 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", r
     # Pages that draw different lines are no copies, so these are the fewest pages that a site can have.
     fewest = drawn.select("site", "drawn").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     holding = (read.select("site", F.explode("lines.key").alias("line")).groupBy("site", "line")
-               .agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= min_pages))
-    likely = materialised(holding.join(fewest, "site").where(F.col("held") > ratio * F.col("pages"))
+               .agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= min(min_pages, ALL_OF)))
+    likely = materialised(holding.join(fewest, "site").where(often(F.col("held"), F.col("pages")))
                           .groupBy("site").agg(F.collect_set("line").alias("likely")))
 
     def size(of: Column) -> Column:
@@ -84,8 +90,7 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", r
             .distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("held")))
     held = materialised(held)
     total = held.where(F.col("line").isNull()).select("site", F.col("held").alias("pages"))
-    common = held.where(F.col("line").isNotNull() & (F.col("held") >= min_pages)).join(total, "site").where(
-        F.col("held") > ratio * F.col("pages"))
+    common = held.where(F.col("line").isNotNull()).join(total, "site").where(often(F.col("held"), F.col("pages")))
     return common.groupBy("site").agg(F.collect_set("line").alias("lines"))
 
 

@@ -102,6 +102,10 @@ def test_bpe_matches_the_reference_tokenizer(spark, docs, texts, nothing, monkey
     long = "abcdefgh" * 200 + " été" * 3 + "  \n" * 9
     monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", 7)
     assert bpe.encode(long).tolist() == expected.encode_ordinary(long)
+    endings = "we're they've I'll it's 'tis '' 're" * 3
+    for size in range(1, 12):
+        monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", size)
+        assert bpe.encode(endings).tolist() == expected.encode_ordinary(endings)
 
 
 def test_quality_counts(docs, texts, nothing):
@@ -212,6 +216,20 @@ def test_boilerplate_lines_go_on_their_own_site_only(spark, nothing):
     assert line_dedup.drop_boilerplate(nothing, "source").count() == 0
 
 
+def test_boilerplate_of_small_sites(spark):
+    # Made-up pages: every page of a site has its menu, and two of three share a story.
+    sites = {"one": 1, "two": 2, "three": 3, "five": 5}
+    pages = [(10 * k + i, f"menu of the site\nstory {min(i, 1)} is shared by some\nown words of page {k} {i}", site, "x")
+             for k, (site, n) in enumerate(sites.items()) for i in range(n)]
+    out = line_dedup.drop_boilerplate(spark.createDataFrame(pages, SCHEMA), "source").collect()
+    text = {r.doc_id: r.text for r in out}
+    for doc_id, before, site, _ in pages:
+        shared = "menu of the site\n" if sites[site] >= 3 else ""
+        if site == "five" and doc_id % 10:
+            shared += "story 1 is shared by some\n"
+        assert text[doc_id] == before.removeprefix(shared)
+
+
 def test_lines_of_a_much_copied_text_stay(spark):
     # Made-up pages: a third are exact or near copies of one text, and every page has the same menu.
     copied = [f"line {k} of the text that others copy, word for word" for k in range(20)]
