@@ -10,8 +10,9 @@ only the others get their whole product, in double precision.
 A pair of tiles yields how many links each vector has and a spanning forest of them, never the links
 themselves, so a group of near copies costs rows in proportion to its size.
 
-Vectors that are null, zero, of another dimension than most, or hold null or non-finite components are
-linked with nothing. Ids must be unique. An empty table gives an empty result.
+Vectors of different dimensions have no cosine: each dimension that several vectors share is compared on
+its own. Vectors that are null, zero or hold null or non-finite components are linked with nothing. Ids must
+be unique. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -106,15 +107,21 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"),
-                        F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    size = sizes["size"]
+    sizes = usable.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    linked = rows.sparkSession.createDataFrame([], f"id {kind}, n_links bigint, component {kind}")
+    for size, _ in sizes:
+        linked = linked.unionByName(_linked(usable.where(F.size("vector") == size), kind, size, similarity))
+    return (rows.select("id").join(linked, "id", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+                    F.coalesce("component", "id").alias("component_id"))
+            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+
+
+def _linked(usable: DataFrame, kind: str, size: int, similarity: float) -> DataFrame:
+    """`id`, `n_links` and `component` of vectors that all have `size` components."""
     # -0.0 equals 0.0; adding zero makes their bits equal too.
     same = F.transform("vector", lambda x: x + F.lit(0.0))
-    keyed = materialised(usable.where(F.size("vector") == size).select("id", same.alias("vector")).select(
+    keyed = materialised(usable.select("id", same.alias("vector")).select(
         "id", "vector", F.xxhash64("vector").alias("key1"), F.xxhash64(F.lit(7), "vector").alias("key2")))
     classes = keyed.groupBy("key1", "key2").agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("copies"))
     axes = _principal_axes(keyed, size)
@@ -136,11 +143,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
              .join(groups.withColumnRenamed("id", "class"), "class", "left")
              .select("key1", "key2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "class").alias("component")))
-    linked = keyed.select("id", "key1", "key2").join(known, ["key1", "key2"]).select("id", "n_links", "component")
-    return (rows.select("id").join(linked, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+    return keyed.select("id", "key1", "key2").join(known, ["key1", "key2"]).select("id", "n_links", "component")
 
 
 def _tiles(placed: DataFrame) -> DataFrame:

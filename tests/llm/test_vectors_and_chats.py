@@ -46,6 +46,14 @@ def test_near_duplicate_vectors(spark):
     assert near_duplicate_vectors(frame.where("false")).count() == 0
 
 
+def test_each_dimension_is_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0]),
+            (6, [3.0, 0.1, 0.1]), (7, [1.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (0, 5), 6: (2, 3), 7: (0, 7)}
+
+
 # Made-up chat turns.
 def test_tool_calls(spark):
     add = {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False}
