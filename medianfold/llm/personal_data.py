@@ -106,33 +106,44 @@ def _digit_run(m: re.Match) -> str:
     return "".join("+" if p == "plus" else DIGIT_WORDS.get(p, p) for p in parts)
 
 
-#: Words that an ordinary "at" follows, as in "look at example.com".
+#: Words that an ordinary "at" follows even behind a word such as "ask", as in "contact us at example.com".
 BEFORE_AT = frozenset(
-    "a again all and are available back be been book buy check contact download email find found free go had has have "
-    "her here him hosted is it join live located look looked looking looks mail me more now off online or order out "
-    "page read register see shop sign site so sold start store that them there these this today up us visit was "
-    "website were work worked working works you".split())
+    "a again all and anyone are available back be been book buy check contact customers details download email find found "
+    "free go had has have her here him hosted is it join live located look looked looking looks mail me more now off online "
+    "or order out page people questions read register see shop sign site so sold someone start store that them there these "
+    "this tickets today up us visit was website were work worked working works you".split())
+#: What comes right before a name that is to be written to.
+ASKED = re.compile(r"\b(?:ask|contact|e-?mail|mail|message|reach|write(?: to)?|address(?: is)?)[ :]{1,3}$", re.IGNORECASE)
+#: Names that are hardly a word: jane.doe, jane_doe, jane42.
+NAME_LIKE = re.compile(r"[A-Za-z]+[._+][A-Za-z]{2,}[A-Za-z0-9._+-]*|[A-Za-z]{3,}[0-9]+")
 
 
 def _bare_at(m: re.Match) -> str:
-    """An @, unless a plain domain follows and the word before is one that an ordinary "at" follows."""
+    """An @ before a spelled-out domain. Before a plain one, as in "details at example.com", only if the
+    word in front looks like an address's name or the text asks to write to it."""
+    if not m["plain"]:
+        return "@"
     start = m.start()
     while start and LOCAL.match(m.string, start - 1):
         start -= 1
-    return m[0] if m["plain"] and m.string[start:m.start()].lower() in BEFORE_AT else "@"
+    name = m.string[start:m.start()]
+    asked = name.lower() not in BEFORE_AT and ASKED.search(m.string[max(start - 16, 0):start])
+    return "@" if asked or NAME_LIKE.fullmatch(name) else m[0]
 
 
 _WORD_DOT = r"\s{1,3}(?:dot|punkt|punto|point)\s{1,3}"
+_BOXED_DOT = r"\s{0,3}[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s{0,3}"
+_SPELLED_DOT = f"(?:{_WORD_DOT}|{_BOXED_DOT})"
 #: The transducers, applied in this order: a pattern and what each of its matches turns into.
 RULES = (
     (re.compile(r"[^\x00-\x7fÀ-ɏ]"), _plain_character),
     (re.compile(rf"(?:\bplus[ -]?)?\b{_DIGIT}(?:[ .-]{{0,2}}\b{_DIGIT}\b){{3,}}", re.IGNORECASE), _digit_run),
     (re.compile(r"\s{0,3}[(\[{<]\s?(?:at|@)\s?[)\]}>]\s{0,3}", re.IGNORECASE), lambda m: "@"),
-    (re.compile(r"\s{0,3}[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s{0,3}", re.IGNORECASE), lambda m: "."),
     # A bare "at" is an ordinary word unless a spelled-out or real domain follows it. The last part of a real
     # one is in one case, unlike a sentence that begins right after a full stop.
-    (re.compile(rf"(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]+(?:(?:{_WORD_DOT}|\.)[A-Za-z0-9-]+)*?"
-                rf"(?:{_WORD_DOT}[A-Za-z0-9-]+|(?P<plain>\.(?-i:[a-z]{{2,}}|[A-Z]{{2,}})\b)))", re.IGNORECASE), _bare_at),
+    (re.compile(rf"(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]+(?:(?:{_SPELLED_DOT}|\.)[A-Za-z0-9-]+)*?"
+                rf"(?:{_SPELLED_DOT}[A-Za-z0-9-]+|(?P<plain>\.(?-i:[a-z]{{2,}}|[A-Z]{{2,}})\b)))", re.IGNORECASE), _bare_at),
+    (re.compile(_BOXED_DOT, re.IGNORECASE), lambda m: "."),
     (re.compile(rf"(?<=[A-Za-z0-9]){_WORD_DOT}(?=[A-Za-z0-9])", re.IGNORECASE), lambda m: "."),
 )
 

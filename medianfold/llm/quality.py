@@ -86,29 +86,42 @@ def count_varied_words(words: Column, block: int = 1000) -> Column:
     return bind(words, varied).cast("bigint")
 
 
+#: Letters of scripts that put no spaces between words.
+UNSPACED = "[" + "".join(f"\\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]+"
+
+
 def default_rules() -> list[Rule]:
     """Junk shows as symbols glued to words, shouting, few different words, or words no language
-    has. None of these depends on the language."""
+    has. Scripts without spaces have no word length, so their letters don't count as too long."""
     n, text, words = F.col("n_words"), F.col("text"), F.col("words")
     length = F.col("word_chars") / F.greatest(n, F.lit(1))
+    spaced = F.char_length(F.regexp_replace(F.array_join(words, ""), UNSPACED, ""))
     return [
         Rule("symbols", F.col("n_symbols") > 0.1 * n),
         Rule("shouting", F.char_length(text) - F.char_length(F.replace(text, F.lit("!"), F.lit(""))) > 0.2 * n),
         Rule("few_words", count_varied_words(words) < 0.2 * n),
-        Rule("word_length", (length < 2) | (length > 20)),
+        Rule("word_length", (length < 2) | ((length > 20) & (spaced > 20 * n))),
     ]
 
 
 def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 500) -> list[Rule]:
-    """The rules by rejections per second over at most `sample_rows` rows, best first."""
+    """The rules by rejections per second over at most `sample_rows` rows, best first. Each rule runs twice,
+    as the first run compiles it, and what a job takes without any rule is left out of its time."""
     sample = docs.limit(sample_rows).persist()
+
+    def timed(test: Column) -> tuple[float, int]:
+        began = time.perf_counter()
+        rejected = sample.agg(F.count_if(test)).first()[0]
+        return time.perf_counter() - began, rejected
+
     try:
         total = max(sample.count(), 1)
+        idle = min(timed(F.col("n_words") < 0)[0] for _ in range(3))
         gain = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-            gain[rule.name] = (rejected + 0.5) / total / (time.perf_counter() - began)
+            seconds, rejected = min(timed(rule.rejects) for _ in range(2))
+            gain[rule.name] = (rejected + 0.5) / total / max(seconds - idle, 1e-3)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda r: (-gain[r.name], r.name))

@@ -72,6 +72,11 @@ def test_plain_personal_data_matches_simple_patterns():
     ("ask jane at example.com", "email", "jane at example.com"),
     ("ask jane at example (dot) com", "email", "jane at example (dot) com"),
     ("look at example.com or find us at example.org", "email", None),
+    ("details at example.com, tickets at example.org", "email", None),
+    ("Watch at example.net or sign-up at example.com", "email", None),
+    ("contact us at example.com", "email", None),
+    ("by jane.doe at example.com", "email", "jane.doe at example.com"),
+    ("jane at example (dot) com", "email", "jane at example (dot) com"),
     ("we met at home.Then we left", "email", None),
     ("call +four.one.five.five.five.one.two.three", "phone", "+four.one.five.five.five.one.two.three"),
     ("call +four  one  five  five  five  one  two  three", "phone", "+four  one  five  five  five  one  two  three"),
@@ -133,6 +138,15 @@ def test_long_texts_are_not_poor_for_their_length(spark):
     assert {r.doc_id: r.few for r in docs.select("doc_id", few.alias("few")).collect()} == {0: False, 1: True}
 
 
+def test_scripts_without_spaces_are_not_poor_for_long_words(spark):
+    # Made-up lines: different runs of Chinese characters, and runs of Latin letters that no language has.
+    rng = random.Random(5)
+    lines = ["\n".join("".join(chr(rng.randrange(first, last)) for _ in range(30)) for _ in range(80))
+             for first, last in ((0x4E00, 0x9FA0), (0x61, 0x7B))]
+    docs = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(lines)], SCHEMA)
+    assert {r.doc_id: r.failed_rule for r in quality.judge_quality(docs).collect()} == {0: None, 1: "word_length"}
+
+
 def test_rule_order_never_changes_the_verdict(docs):
     rules = quality.default_rules()
     verdict = lambda order: {r.doc_id: r.kept for r in quality.judge_quality(docs, rules=order).collect()}
