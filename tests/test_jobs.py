@@ -125,8 +125,8 @@ def test_job_from_raw_text_files(spark):
     ]
     lines = []
     for cmte, zip_code, day, amt, other in sample:
-        f = ["N", "TER", "P", "201701230300133512", "15C", "IND", "DOE, JANE", "ANYTOWN", "CA", zip_code,
-             "ACME", "ENGINEER", day, amt, other, "PR1", "1141239", "", "", "2012520171368850783"]
+        f = ["N", "TER", "P", "200001010000000001", "15C", "IND", "DOE, JANE", "ANYTOWN", "CA", zip_code,
+             "ACME", "ENGINEER", day, amt, other, "PR1", "1000001", "", "", "1000000000000000001"]
         lines.append("|".join([cmte] + f[:9] + [f[9]] + f[10:]))
     folder = tempfile.mkdtemp(prefix="raw-", dir="/tmp")
     with open(f"{folder}/itcont.txt", "w", encoding="utf-8") as fh:
