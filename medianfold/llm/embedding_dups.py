@@ -7,8 +7,9 @@ Inside a pair of tiles the products of the leading components are summed first.
 at most the product of both suffix norms; pairs that can't reach the threshold with it stop there, and
 only the others get their whole product, in double precision.
 
-A pair of tiles yields how many links each vector has and a spanning forest of them, never the links
-themselves, so a group of near copies costs rows in proportion to its size.
+A pair of blocks of tiles yields how many links each vector has and a spanning forest of them, never the
+links themselves, so a group of near copies costs rows in proportion to its size. The tiles are stored once
+and read wherever they are compared: the work grows with the number of pairs, the disk with the vectors.
 
 Vectors of different dimensions have no cosine: each dimension that several vectors share is compared on
 its own. Vectors that are null, zero or hold null or non-finite components are linked with nothing. Ids must
@@ -26,9 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medianfold.llm.components import connected_components
-from medianfold.llm.text import materialised
+from medianfold.llm.text import arrow_batches, materialised
 
 TILE = 2048
+#: Tiles of one block. A task compares two blocks.
+BLOCK = 32
 #: Leading components compared first.
 LEADING = 16
 #: More than the rounding of a sum of double products, so that no bound rejects a pair at the limit.
@@ -135,7 +138,7 @@ def _linked(usable: DataFrame, kind: str, size: int, similarity: float) -> DataF
     firsts = keyed.join(classes.select(F.col("class").alias("id"), "copies"), "id").select("id", "vector", "copies")
     placed = materialised(firsts.mapInArrow(place, f"id {kind}, vector array<double>, copies bigint, along double"))
     tiles = materialised(_tiles(placed))
-    found = materialised(_compared(tiles, kind, size, axes, similarity))
+    found = _compared(tiles, kind, size, axes, similarity)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where(F.col("id") != F.col("root")).select(F.col("id").alias("a"),
                                                                                  F.col("root").alias("b")))
@@ -162,20 +165,26 @@ def _tiles(placed: DataFrame) -> DataFrame:
         F.collect_list(F.struct("id", "copies", "vector")).alias("members"))
 
 
+def _merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, links and roots of several comparisons as one: each vector once, with all its links."""
+    ids, links, roots = map(np.concatenate, zip(*parts))
+    names, at = np.unique(np.concatenate([ids, roots]), return_inverse=True)
+    i, j = at[:len(ids)], at[len(ids):]
+    return names, np.bincount(i, links, len(names)).astype(np.int64), names[_roots(len(names), i, j)]
+
+
 def _compared(tiles: DataFrame, kind: str, size: int, axes: np.ndarray, similarity: float) -> DataFrame:
-    """For each pair of tiles: its linked vectors with their number of links and the smallest vector
-    that they reach inside the pair."""
+    """Linked vectors with their number of links and the smallest vector that they reach, once for each
+    two blocks of tiles that hold some."""
     reach = float(np.sqrt(max(2 - 2 * similarity, 0))) + SLACK
-    # Tiles meet in cells as wide as the reach: one side in its own cells, the other in the next ones too.
-    low, high = F.floor(F.col("low") / reach), F.floor(F.col("high") / reach)
-    own = tiles.select(F.col("tile").alias("t"), F.explode(F.sequence(low, high)).alias("cell"))
-    around = tiles.select(F.col("tile").alias("u"), F.explode(F.sequence(low - 1, high + 1)).alias("cell"))
-    near = own.join(around, "cell").where(F.col("t") <= F.col("u")).select("t", "u").distinct()
-    held = tiles.select("tile", "members")
-    pairs = (near.select("t", "u").join(held.toDF("t", "left"), "t").join(held.toDF("u", "right"), "u")
-             .select((F.col("t") == F.col("u")).alias("same"), "left", "right"))
+    blocks = tiles.coalesce(max(-(-tiles.count() // BLOCK), 8))
+    left, right = blocks.toDF("t", "low", "high", "left"), blocks.toDF("u", "from", "to", "right")
+    # Every two blocks meet by reading both where they are stored; shuffled tiles would be copied for each pair.
+    near = (F.col("t") <= F.col("u")) & (F.col("low") - reach <= F.col("to")) & (F.col("from") - reach <= F.col("high"))
+    pairs = left.join(right.hint("shuffle_replicate_nl"), near).select((F.col("t") == F.col("u")).alias("same"), "left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
         for whole in batches:
             for k in range(whole.num_rows):
                 same, *sides = (whole.column(c)[k] for c in ("same", "left", "right"))
@@ -190,10 +199,14 @@ def _compared(tiles: DataFrame, kind: str, size: int, axes: np.ndarray, similari
                 else:
                     counts = np.concatenate([np.bincount(i, copies[1][j], len(a)), np.bincount(j, copies[0][i], len(b))])
                     names, nodes = np.concatenate(ids), (i, j + len(a))
-                root = _roots(len(names), *nodes)
                 linked = counts > 0
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(
-                    {"id": names[linked], "links": counts[linked].astype(np.int64), "root": names[root[linked]]}),
-                    preserve_index=False)
-
-    return pairs.repartition(F.xxhash64("left.id", "right.id")).mapInArrow(compare, f"id {kind}, links bigint, root {kind}")
+                if linked.any():
+                    found.append((names[linked], counts[linked], names[_roots(len(names), *nodes)[linked]]))
+                if len(found) == BLOCK:
+                    found = [_merged(found)]
+        if found:
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(dict(zip(("id", "links", "root"), _merged(found)))),
+                                             preserve_index=False)
+
+    with arrow_batches(tiles.sparkSession, 4):
+        return materialised(pairs.mapInArrow(compare, f"id {kind}, links bigint, root {kind}"))

@@ -7,8 +7,10 @@ import random
 
 import numpy as np
 
+from medianfold.llm import embedding_dups
 from medianfold.llm.components import connected_components
 from medianfold.llm.embedding_dups import near_duplicate_vectors
+from medianfold.llm.text import materialised
 from medianfold.llm.tool_calls import link_tool_calls, schema_errors
 
 
@@ -46,6 +48,21 @@ def test_near_duplicate_vectors(spark):
     assert near_duplicate_vectors(frame.where("false")).count() == 0
 
 
+def test_many_tiles_are_compared_where_they_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dups, "TILE", 8)
+    monkeypatch.setattr(embedding_dups, "BLOCK", 2)
+    plans = []
+
+    def compared(df):
+        if df.columns == ["id", "links", "root"]:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialised(df)
+
+    monkeypatch.setattr(embedding_dups, "materialised", compared)
+    test_near_duplicate_vectors(spark)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_each_dimension_is_compared(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0]),
             (6, [3.0, 0.1, 0.1]), (7, [1.0])]
