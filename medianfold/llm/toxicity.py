@@ -1,11 +1,11 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made, one trained on ordinary text and one of the word beginnings that
-mark toxic text. A window of text with such a word is compressed once with the ordinary dictionary and
-once with the toxic one laid over it; what the second saves, in bytes, tells how much of the window is
-toxic wording. Other windows save nothing: they could only match pieces inside ordinary words. The
-largest savings of a document's windows are turned into a probability by a logistic curve fitted on the
-labelled documents.
+mark toxic text. Every window of a text is compressed once with the ordinary dictionary and once with the
+toxic one laid over it; what the second saves, in bytes, tells how much of the window is toxic wording.
+Windows without a marking word can match pieces inside ordinary words, so their savings are weighed apart:
+they tell how much a text saves by accident. The largest savings of a document's windows are turned into a
+probability by a logistic curve fitted on the labelled documents.
 
 Nulls and empty texts have no windows and get the score of a document without savings. Texts of any
 length are scored whole, window by window. Repeated rows get equal scores; an empty table gives an
@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,12 +45,13 @@ CHANCE = 0.01
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both dictionaries, the word beginnings that mark toxic text, and the calibration: weights of the
-    largest and second largest saving, then the intercept."""
+    largest and second largest saving of windows with a marking word and of the largest of other windows,
+    then the intercept."""
 
     ordinary: bytes
     toxic: bytes
     marks: frozenset[str]
-    weights: tuple[float, float, float]
+    weights: tuple[float, float, float, float]
 
 
 def _windows(text: str) -> list[bytes]:
@@ -61,15 +63,6 @@ def _window(words: list[str], at: int) -> bytes:
     return f" {' '.join(words[at:at + WINDOW])} ".encode()
 
 
-def _marked_windows(text: str, marks: frozenset[str], ends: range) -> list[bytes]:
-    """The windows that hold a word with a marking beginning."""
-    words = WORD.findall(text.lower())
-    marked = {word for word in set(words) if any(f"{word} "[:end] in marks for end in ends)}
-    if not marked:
-        return []
-    return [_window(words, at) for at in sorted({i - i % WINDOW for i, word in enumerate(words) if word in marked})]
-
-
 class _Lengths:
     """Compressed length of a window under one dictionary."""
 
@@ -84,20 +77,34 @@ class _Lengths:
 
 
 def _savings(texts, model: ToxicityModel) -> np.ndarray:
-    """The largest and second largest saving of each text, in bytes; 0 where there is none."""
+    """For each text the largest and second largest saving of windows that hold a word with a marking beginning,
+    and the largest of its other windows, in bytes; 0 where there is none."""
     plain, toxic = _Lengths(model.ordinary), _Lengths(model.toxic + model.ordinary)
     ends = range(min(map(len, model.marks), default=0), max(map(len, model.marks), default=-1) + 1)
-    out = np.zeros((len(texts), 2))
+
+    @lru_cache(100_000)
+    def marks(word: str) -> bool:
+        return any(f"{word} "[:end] in model.marks for end in ends)
+
+    out = np.zeros((len(texts), 3))
     for row, text in zip(out, texts):
-        for window in _marked_windows(text or "", model.marks, ends):
+        words = WORD.findall((text or "").lower())
+        marked = set(filter(marks, set(words)))
+        first = second = other = 0
+        for at in range(0, len(words), WINDOW):
+            window = _window(words, at)
             saved = plain(window) - toxic(window)
-            if saved > row[1]:
-                row[:] = (saved, row[0]) if saved > row[0] else (row[0], saved)
+            if marked.isdisjoint(words[at:at + WINDOW]):
+                if saved > other:
+                    other = saved
+            elif saved > second:
+                first, second = max(first, saved), min(first, saved)
+        row[:] = first, second, other
     return out
 
 
 def _probability(savings: np.ndarray, weights) -> np.ndarray:
-    z = savings @ np.asarray(weights[:2]) + weights[2]
+    z = savings @ np.asarray(weights[:-1]) + weights[-1]
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
@@ -147,13 +154,13 @@ def _dictionary(samples: list[bytes], size: int, segment: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[-size:]
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float, float]:
+def _fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, ...]:
     """Newton's method with a small ridge, which keeps separable classes finite."""
     x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(3)
+    w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w))
         step = np.linalg.solve(hessian, x.T @ (y - p) - 1e-2 * w)
         w = w + np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
@@ -178,13 +185,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         texts[y].sort()
     marks = _marks(_beginnings(texts[1]), _beginnings(texts[0]))
     if not marks:
-        return ToxicityModel(b" ", b" ", frozenset(), (0.0, 0.0, -5.0))
+        return ToxicityModel(b" ", b" ", frozenset(), (0.0, 0.0, 0.0, -5.0))
     windows = [w for t in texts[0] for w in _windows(t)]
     if len(windows) > max_windows:
         windows = sorted(windows, key=zlib.crc32)[:max_windows]
     ordinary = _dictionary(windows or [b" "], dictionary_bytes, 16)
     toxic = "".join(f" {mark}" for mark in sorted(marks, key=lambda m: (marks[m], m))).encode()
-    model = ToxicityModel(ordinary, toxic, frozenset(marks), (0.0, 0.0, 0.0))
+    model = ToxicityModel(ordinary, toxic, frozenset(marks), (0.0, 0.0, 0.0, 0.0))
     x = _savings(texts[0] + texts[1], model)
     y = np.repeat([0.0, 1.0], [len(texts[0]), len(texts[1])])
     return replace(model, weights=_fit_logistic(x, y))

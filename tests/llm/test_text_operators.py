@@ -310,3 +310,12 @@ def test_toxicity_on_held_out_documents(spark, data_dir, nothing):
         assert sum(toxic) >= 0.75 * len(toxic) > 0, lang
     unlabelled = toxicity.fit_toxicity(nothing, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.drop_toxic(nothing, unlabelled).columns == nothing.columns
+
+
+def test_toxicity_compresses_every_window(monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "_Lengths", lambda content: lambda window: seen.append(window) or len(window))
+    words = [*(f"word{'abcdefghij'[i % 10]}" for i in range(50)), "grumblefish"]  # the marking word is made up
+    model = toxicity.ToxicityModel(b" ", b" grumblefish", frozenset({"grumblefish "}), (0.0, 0.0, 0.0, 0.0))
+    toxicity._savings([" ".join(words)], model)
+    assert len(seen) == 2 * 7 and b" ".join(w.strip() for w in seen[::2]).decode().split() == words
